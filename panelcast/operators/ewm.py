@@ -30,10 +30,9 @@ MAX_BLOCK = 256
 EXPONENT_BUDGET = 250.0
 
 
-def block_size(spans: dict[str, float]) -> int:
+def block_size(decays) -> int:
     size = MAX_BLOCK
-    for s in spans.values():
-        q = (s - 1.0) / (s + 1.0)
+    for q in decays:
         if 0.0 < q < 1.0:
             size = min(size, max(1, int(EXPONENT_BUDGET / -math.log10(q))))
     return size
@@ -46,61 +45,96 @@ def _decay_fold(factor: float):
     return step
 
 
-def ewm(df: DataFrame, value_col: str, spans: dict[str, float], partition: str = "symbol",
-        order: str = "timestamp") -> DataFrame:
-    """Add one exponentially weighted average column per entry of ``spans``.
+def decay_filters(df: DataFrame, value_col: str, filters: dict[str, tuple[float, float]],
+                  partition: str = "symbol", order: str = "timestamp") -> DataFrame:
+    """Add one column per filter ``name -> (q, a)``: y_i = sum_k c_k q^(i-k) with c_0 = x_0
+    on each partition's first row and c_k = a * x_k afterwards.
 
-    ``spans`` maps output column name to span (>= 1). Averages start at each partition's
-    first row (by ``order``) and use no adjustment, like a recursive filter seeded with
-    the first value. ``value_col`` must be non-null.
+    With q = 1 - a this is the exponential average; other (q, a) pairs let compositions
+    of averages be written as sums of such filters, all computed in one pass.
     """
-    for s in spans.values():
-        if s < 1:
-            raise ValueError(f"span must be >= 1, got {s}")
     cols = df.columns
-    size = block_size(spans)
+    size = block_size(q for q, _ in filters.values())
     by_row = Window.partitionBy(partition).orderBy(order)
-    d = (df.withColumn("_i", F.row_number().over(by_row) - 1)
-         .withColumn("_b", F.floor(F.col("_i") / size).cast("long"))
-         .withColumn("_j", (F.col("_i") - F.col("_b") * size).cast("int")))
+    i = F.row_number().over(by_row) - 1
+    d = df.select(*cols, i.alias("_i")).select(
+        *cols, "_i", F.floor(F.col("_i") / size).cast("long").alias("_b"),
+        (F.col("_i") % size).cast("int").alias("_j"))
     in_block = (Window.partitionBy(partition, "_b").orderBy("_j")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = F.col(value_col)
-    for name, s in spans.items():
-        a = 2.0 / (s + 1.0)
-        q = 1.0 - a
+    locals_ = {}
+    for name, (q, a) in filters.items():
+        c = F.when(F.col("_i") == 0, x).otherwise(F.lit(a) * x)
         if q == 0.0:
-            d = d.withColumn(f"_local_{name}", x)
+            locals_[f"_local_{name}"] = c
             continue
-        c = F.when(F.col("_i") == 0, x).otherwise(F.lit(a) * x)
-        d = d.withColumn(
-            f"_local_{name}",
-            F.pow(F.lit(q), F.col("_j")) * F.sum(c * F.pow(F.lit(q), -F.col("_j"))).over(in_block))
+        locals_[f"_local_{name}"] = (F.pow(F.lit(q), F.col("_j"))
+                                     * F.sum(c * F.pow(F.lit(q), -F.col("_j"))).over(in_block))
+    d = d.withColumns(locals_)
 
     # Carry into block b + 1, folded over the ends of blocks 0..b.
     ends = d.where(F.col("_j") == size - 1)
     by_block = (Window.partitionBy(partition).orderBy("_b")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carries = []
-    for name, s in spans.items():
-        big_q = ((s - 1.0) / (s + 1.0)) ** size
-        carries.append(F.aggregate(F.collect_list(f"_local_{name}").over(by_block),
-                                   F.lit(0.0), _decay_fold(big_q))
-                       .alias(f"_carry_{name}"))
+    carries = [F.aggregate(F.collect_list(f"_local_{name}").over(by_block), F.lit(0.0),
+                           _decay_fold(q ** size)).alias(f"_carry_{name}")
+               for name, (q, _) in filters.items()]
     carry_rows = ends.select(partition, (F.col("_b") + 1).alias("_b"), *carries,
                              F.lit(0).alias("_kind"))
     rows = d.withColumn("_kind", F.lit(1))
     merged = rows.unionByName(carry_rows, allowMissingColumns=True)
     carry_window = (Window.partitionBy(partition).orderBy("_b", "_kind")
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for name in spans:
-        merged = merged.withColumn(
-            f"_carry_{name}", F.last(f"_carry_{name}", ignorenulls=True).over(carry_window))
+    merged = merged.withColumns({
+        f"_carry_{name}": F.last(f"_carry_{name}", ignorenulls=True).over(carry_window)
+        for name in filters})
     out = merged.where(F.col("_kind") == 1)
     values = []
-    for name, s in spans.items():
-        q = (s - 1.0) / (s + 1.0)
+    for name, (q, _) in filters.items():
         carry = F.coalesce(F.col(f"_carry_{name}"), F.lit(0.0))
         values.append((F.col(f"_local_{name}")
                        + carry * F.pow(F.lit(q), F.col("_j") + 1)).alias(name))
     return out.select(*cols, *values)
+
+
+def ewm(df: DataFrame, value_col: str, spans: dict[str, float], partition: str = "symbol",
+        order: str = "timestamp") -> DataFrame:
+    """Add one exponentially weighted average column per entry of ``spans``.
+
+    ``spans`` maps output column name to span (>= 1). Averages start at each partition's
+    first row (by ``order``) and use no adjustment, like a recursive filter seeded with
+    the first value. ``value_col`` must be non-null.
+    """
+    filters = {}
+    for name, s in spans.items():
+        if s < 1:
+            raise ValueError(f"span must be >= 1, got {s}")
+        a = 2.0 / (s + 1.0)
+        filters[name] = (1.0 - a, a)
+    return decay_filters(df, value_col, filters, partition, order)
+
+
+def macd(df: DataFrame, value_col: str = "close", fast: float = 12, slow: float = 26,
+         signal: float = 9, partition: str = "symbol", order: str = "timestamp",
+         names=("ema_fast", "ema_slow", "macd", "macd_signal")) -> DataFrame:
+    """Fast and slow exponential averages, MACD line (fast - slow) and its signal line
+    (span-``signal`` average of the MACD line started on the first row), in one scan.
+
+    The MACD line starts at 0, so the signal is a times the average-of-average
+    G_p[F_q[c]] = (p F_p[c] - q F_q[c]) / (p - q) of both lines: two more single-decay
+    filters with the signal's decay, computed in the same pass instead of scanning the
+    MACD column a second time.
+    """
+    af, asl, ag = (2.0 / (s + 1.0) for s in (fast, slow, signal))
+    qf, qs, qg = 1.0 - af, 1.0 - asl, 1.0 - ag
+    if min(abs(qg - qf), abs(qg - qs)) < 1e-9:
+        raise ValueError("signal span must differ from the fast and slow spans")
+    d = decay_filters(df, value_col, {"_ef": (qf, af), "_es": (qs, asl),
+                                      "_gf": (qg, af), "_gs": (qg, asl)}, partition, order)
+    ef, es, gf, gs = (F.col(c) for c in ("_ef", "_es", "_gf", "_gs"))
+    sig = F.lit(ag) * ((F.lit(qg) * gf - F.lit(qf) * ef) / F.lit(qg - qf)
+                       - (F.lit(qg) * gs - F.lit(qs) * es) / F.lit(qg - qs))
+    fast_n, slow_n, macd_n, sig_n = names
+    return d.withColumns({fast_n: ef, slow_n: es, macd_n: ef - es, sig_n: sig}).drop(
+        "_ef", "_es", "_gf", "_gs")

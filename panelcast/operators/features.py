@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import adjusted_skew, gain, loss, pct_change, pearson, safe_div, trailing
-from panelcast.operators.ewm import ewm
+from panelcast.operators.ewm import macd
 
 def by_symbol():
     """Rows of one symbol in time order."""
@@ -61,20 +61,27 @@ FAMILIES = {
 }
 
 
-def before(n: int):
-    """Frame of the n rows before the current one (never the current row)."""
-    return by_symbol().rowsBetween(-n, -1)
+class _Frames:
+    """Window specs of one build, created once: each spec costs JVM round trips."""
 
+    def __init__(self):
+        self.w = by_symbol()
+        self._before = {}
 
-def lag(c: str, k: int) -> F.Column:
-    return F.lag(c, k).over(by_symbol())
+    def before(self, n: int):
+        """Frame of the n rows before the current one (never the current row)."""
+        if n not in self._before:
+            self._before[n] = self.w.rowsBetween(-n, -1)
+        return self._before[n]
+
+    def lag(self, c: str, k: int) -> F.Column:
+        return F.lag(c, k).over(self.w)
 
 
 def with_macd_inputs(panel: DataFrame) -> DataFrame:
-    """Add _e26 and _macd (e12 - e26 per row) and _signal (span-9 average of _macd)."""
-    d = ewm(panel, "close", {"_e12": 12, "_e26": 26})
-    d = d.withColumn("_macd", F.col("_e12") - F.col("_e26")).drop("_e12")
-    return ewm(d, "_macd", {"_signal": 9})
+    """Add _e26, _macd (e12 - e26 per row) and _signal (span-9 average of _macd)."""
+    d = macd(panel, "close", 12, 26, 9, names=("_e12", "_e26", "_macd", "_signal"))
+    return d.drop("_e12")
 
 
 def add_features(panel: DataFrame, families=None, with_target: bool = True) -> DataFrame:
@@ -84,6 +91,8 @@ def add_features(panel: DataFrame, families=None, with_target: bool = True) -> D
     market family, target_sp500.
     """
     fams = list(FAMILIES) if families is None else list(families)
+    fr = _Frames()
+    lag, before = fr.lag, fr.before
     d = panel
     if "macd" in fams:
         d = with_macd_inputs(d)
@@ -95,8 +104,8 @@ def add_features(panel: DataFrame, families=None, with_target: bool = True) -> D
         "_c11": lag("close", 11),
         "_diff": F.col("close") - c1,
         "return_1d": pct_change(c1, c2),
-        "_next_close": F.lead("close", 1).over(by_symbol()),
-        "_is_last": F.lead("timestamp", 1).over(by_symbol()).isNull(),
+        "_next_close": F.lead("close", 1).over(fr.w),
+        "_is_last": F.lead("timestamp", 1).over(fr.w).isNull(),
     }
     d = d.withColumns(stage1)
     d = d.withColumns({"_gain": gain(F.col("_diff")), "_loss": loss(F.col("_diff"))})

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import pct_change
-from panelcast.operators.universe import (checked_broadcast, index_symbols, panel_symbols,
-                                          stock_symbols)
+from panelcast.operators.universe import index_symbols, panel_symbols, stock_symbols
 
 def by_symbol():
     """Rows of one symbol in time order."""
@@ -25,8 +24,13 @@ PANEL_COLUMNS = ["symbol", "timestamp", "open", "high", "low", "close", "volume"
 
 
 def restrict_symbols(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Bars of the given symbols, as a broadcast semi join (the symbol list is checked)."""
-    return bars.join(checked_broadcast(symbols.select("symbol")), "symbol", "left_semi")
+    """Bars of the given symbols (semi join).
+
+    The symbol list is a dimension-sized table; the planner broadcasts it when its size
+    is under the threshold. Otherwise the join is co-partitioned with the bars, which are
+    already partitioned by symbol, so only the list moves.
+    """
+    return bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
 
 
 def tail_bars(bars: DataFrame, n: int | None = 271) -> DataFrame:
@@ -68,18 +72,14 @@ def benchmark_returns(bars: DataFrame, universe: DataFrame, n: int | None = 271)
     return idx.select("timestamp", pct_change(c1, c2).alias("target_sp500"))
 
 
-def attach_benchmark(stock_rows: DataFrame, bench: DataFrame, bench_rows_bound: int | None
-                     ) -> DataFrame:
+def attach_benchmark(stock_rows: DataFrame, bench: DataFrame) -> DataFrame:
     """Inner join of stock rows with the index return on timestamp.
 
-    The index series holds one row per index bar. With a tail its size is bounded by the
-    tail length and it is broadcast outright; otherwise its row count is checked first.
+    The index series is one symbol's bars: at most one row per bar day (n rows with a
+    tail), a few kilobytes per decade of daily bars, so it is broadcast and the stock rows
+    keep their symbol partitioning.
     """
-    if bench_rows_bound is not None:
-        b = F.broadcast(bench)
-    else:
-        b = checked_broadcast(bench)
-    return stock_rows.join(b, "timestamp", "inner")
+    return stock_rows.join(F.broadcast(bench), "timestamp", "inner")
 
 
 def panel_with_benchmark(bars: DataFrame, universe: DataFrame, n: int | None = 271,
@@ -88,4 +88,4 @@ def panel_with_benchmark(bars: DataFrame, universe: DataFrame, n: int | None = 2
     syms = stock_symbols(universe) if symbols is None else symbols
     stocks = tail_bars(restrict_symbols(bars, syms), n).select(*PANEL_COLUMNS)
     bench = benchmark_returns(bars, universe, n)
-    return attach_benchmark(stocks, bench, n).select(*PANEL_COLUMNS, "target_sp500")
+    return attach_benchmark(stocks, bench).select(*PANEL_COLUMNS, "target_sp500")

@@ -1,8 +1,9 @@
 """Symbol universe: watch-list membership, the market index proxy, missing symbols.
 
-The universe is a dimension table (one row per requested symbol). Joins against it use
-``checked_broadcast``: it is broadcast only after its row count is checked, otherwise the
-join is left to the planner.
+The universe is a dimension table (one row per requested symbol). Joins against it carry
+no broadcast hint: the planner broadcasts it when its measured size is under the
+broadcast threshold (adaptive execution re-checks the runtime size), and shuffles both
+sides otherwise. ``checked_broadcast`` is for callers that want an explicit row check.
 """
 
 from __future__ import annotations

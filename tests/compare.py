@@ -34,6 +34,17 @@ def _normalise(df: pd.DataFrame, cols) -> pd.DataFrame:
     return out
 
 
+def _plain(v):
+    """A comparable Python value: every kind of missing value becomes None."""
+    if v is None or (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v)):
+        return None
+    if isinstance(v, (np.bool_, bool)):
+        return bool(v)
+    if isinstance(v, np.integer):
+        return int(v)
+    return v
+
+
 def assert_same(spark_df, folder: str, sql: str, key, rtol: float = 1e-7,
                 atol: float = 1e-9) -> int:
     """Assert equal row sets (matched on ``key``); floats compared with a tolerance."""
@@ -61,13 +72,8 @@ def assert_same(spark_df, folder: str, sql: str, key, rtol: float = 1e-7,
             bad = ~np.isclose(gv[ok], wv[ok], rtol=rtol, atol=atol)
             assert not bad.any(), f"{c}: {gv[ok][bad][:5]} vs {wv[ok][bad][:5]}"
         else:
-            gl = [None if (isinstance(v, float) and np.isnan(v)) or v is pd.NaT or v is None
-                  else v for v in g.tolist()]
-            wl = [None if (isinstance(v, float) and np.isnan(v)) or v is pd.NaT or v is None
-                  else v for v in w.tolist()]
-            gl = [int(v) if isinstance(v, (bool, np.bool_)) is False and isinstance(
-                v, (np.integer,)) else v for v in gl]
-            wl = [int(v) if isinstance(v, (np.integer,)) else v for v in wl]
+            gl = [_plain(v) for v in g.tolist()]
+            wl = [_plain(v) for v in w.tolist()]
             diff = [(a, b) for a, b in zip(gl, wl) if a != b]
             assert not diff, f"{c}: {diff[:5]}"
     return len(got)
