@@ -46,13 +46,18 @@ def _decay_fold(factor: float):
 
 
 def decay_filters(df: DataFrame, value_col: str, filters: dict[str, tuple[float, float]],
-                  partition: str = "symbol", order: str = "timestamp") -> DataFrame:
+                  partition: str = "symbol", order: str = "timestamp",
+                  seeds: dict[str, str] | None = None) -> DataFrame:
     """Add one column per filter ``name -> (q, a)``: y_i = sum_k c_k q^(i-k) with c_0 = x_0
     on each partition's first row and c_k = a * x_k afterwards.
 
     With q = 1 - a this is the exponential average; other (q, a) pairs let compositions
     of averages be written as sums of such filters, all computed in one pass.
+    ``seeds`` optionally names, per filter, a column holding the value before the first
+    row (constant within a partition): where it is set, the filter continues from it
+    (c_0 = a * x_0 and q^(i+1) * seed is added), which extends an average incrementally.
     """
+    seeds = seeds or {}
     cols = df.columns
     size = block_size(q for q, _ in filters.values())
     by_row = Window.partitionBy(partition).orderBy(order)
@@ -65,7 +70,10 @@ def decay_filters(df: DataFrame, value_col: str, filters: dict[str, tuple[float,
     x = F.col(value_col)
     locals_ = {}
     for name, (q, a) in filters.items():
-        c = F.when(F.col("_i") == 0, x).otherwise(F.lit(a) * x)
+        first = F.col("_i") == 0
+        if name in seeds:
+            first = first & F.col(seeds[name]).isNull()
+        c = F.when(first, x).otherwise(F.lit(a) * x)
         if q == 0.0:
             locals_[f"_local_{name}"] = c
             continue
@@ -93,13 +101,15 @@ def decay_filters(df: DataFrame, value_col: str, filters: dict[str, tuple[float,
     values = []
     for name, (q, _) in filters.items():
         carry = F.coalesce(F.col(f"_carry_{name}"), F.lit(0.0))
-        values.append((F.col(f"_local_{name}")
-                       + carry * F.pow(F.lit(q), F.col("_j") + 1)).alias(name))
+        y = F.col(f"_local_{name}") + carry * F.pow(F.lit(q), F.col("_j") + 1)
+        if name in seeds:
+            y = y + F.coalesce(F.col(seeds[name]), F.lit(0.0)) * F.pow(F.lit(q), F.col("_i") + 1)
+        values.append(y.alias(name))
     return out.select(*cols, *values)
 
 
 def ewm(df: DataFrame, value_col: str, spans: dict[str, float], partition: str = "symbol",
-        order: str = "timestamp") -> DataFrame:
+        order: str = "timestamp", seeds: dict[str, str] | None = None) -> DataFrame:
     """Add one exponentially weighted average column per entry of ``spans``.
 
     ``spans`` maps output column name to span (>= 1). Averages start at each partition's
@@ -112,7 +122,7 @@ def ewm(df: DataFrame, value_col: str, spans: dict[str, float], partition: str =
             raise ValueError(f"span must be >= 1, got {s}")
         a = 2.0 / (s + 1.0)
         filters[name] = (1.0 - a, a)
-    return decay_filters(df, value_col, filters, partition, order)
+    return decay_filters(df, value_col, filters, partition, order, seeds)
 
 
 def macd(df: DataFrame, value_col: str = "close", fast: float = 12, slow: float = 26,
