@@ -35,7 +35,8 @@ def pct_change(x: Column, prev: Column) -> Column:
 
 
 def clamp(c: Column, lo: float, hi: float) -> Column:
-    return F.least(F.lit(hi), F.greatest(F.lit(lo), c))
+    """Limit to [lo, hi]; NULL stays NULL (``greatest``/``least`` alone skip it)."""
+    return F.when(c.isNotNull(), F.least(F.lit(hi), F.greatest(F.lit(lo), c)))
 
 
 def gain(diff: Column) -> Column:
