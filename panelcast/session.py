@@ -10,11 +10,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app: str = "panelcast", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     UTC session time zone keeps TIMESTAMP_NTZ bars and DATE arithmetic stable, AQE
     coalesces small shuffle partitions and splits skewed ones at run time.
+    ``driver_memory`` only takes effect when this call launches the JVM, i.e. in local
+    mode, where all tasks share the driver heap (forest fits let each task hold up to
+    256 MB of split statistics). On a cluster, size memory in the deployment instead.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -29,6 +33,8 @@ def build_session(app: str = "panelcast", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -15,7 +15,8 @@ from panelcast.session import build_session, ensure_checkpoint_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("panelcast-tests", master="local[4]", shuffle_partitions=8)
+    s = build_session("panelcast-tests", master="local[4]", shuffle_partitions=8,
+                      driver_memory="8g")
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="panelcast-ckpt-"))
     yield s
 
