@@ -13,9 +13,12 @@ q = 1 - a. Spark has no recurrence operator, so the scan is rewritten as window
   per block (``aggregate`` of the earlier block ends), so it is tiny next to the rows;
 * y_i = local_i + q^(j+1) * C_b.
 
-The carries are brought back to the rows by a union with the rows and a
-``last(ignorenulls)`` window, not a join: both union sides keep the symbol partitioning,
-so the whole scan adds sorts but no shuffle beyond the one that partitions by symbol.
+The carry is a running window over the rows themselves: for a row of block b the frame
+(unbounded preceding, one row before) holds exactly the ends of blocks 0..b-1, since a
+block's own end is its last row. ``collect_list`` of the block-end locals over that frame
+(NULL elsewhere, so skipped) is folded with ``aggregate``. No join or union brings the
+carries back, so the rows are computed once and the scan adds sorts inside the symbol
+partitions but no shuffle. The list has one entry per earlier block (rows / B).
 """
 
 from __future__ import annotations
@@ -81,23 +84,15 @@ def decay_filters(df: DataFrame, value_col: str, filters: dict[str, tuple[float,
                                      * F.sum(c * F.pow(F.lit(q), -F.col("_j"))).over(in_block))
     d = d.withColumns(locals_)
 
-    # Carry into block b + 1, folded over the ends of blocks 0..b.
-    ends = d.where(F.col("_j") == size - 1)
-    by_block = (Window.partitionBy(partition).orderBy("_b")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carries = [F.aggregate(F.collect_list(f"_local_{name}").over(by_block), F.lit(0.0),
-                           _decay_fold(q ** size)).alias(f"_carry_{name}")
-               for name, (q, _) in filters.items()]
-    carry_rows = ends.select(partition, (F.col("_b") + 1).alias("_b"), *carries,
-                             F.lit(0).alias("_kind"))
-    rows = d.withColumn("_kind", F.lit(1))
-    merged = rows.unionByName(carry_rows, allowMissingColumns=True)
-    carry_window = (Window.partitionBy(partition).orderBy("_b", "_kind")
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = merged.withColumns({
-        f"_carry_{name}": F.last(f"_carry_{name}", ignorenulls=True).over(carry_window)
-        for name in filters})
-    out = merged.where(F.col("_kind") == 1)
+    # Carry into each row's block, folded over the ends of all earlier blocks.
+    before = (Window.partitionBy(partition).orderBy("_i")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    is_end = F.col("_j") == size - 1
+    out = d.withColumns({
+        f"_carry_{name}": F.aggregate(
+            F.collect_list(F.when(is_end, F.col(f"_local_{name}"))).over(before),
+            F.lit(0.0), _decay_fold(q ** size))
+        for name, (q, _) in filters.items()})
     values = []
     for name, (q, _) in filters.items():
         carry = F.coalesce(F.col(f"_carry_{name}"), F.lit(0.0))
