@@ -3,7 +3,10 @@
 Panel models are fitted once on every symbol's training rows; MLlib distributes the
 fit, so the cost grows with rows, not with a loop over symbols. The training table is
 materialised once (reliable checkpoint in the shared checkpoint folder) before the fit,
-because tree learners pass over their input several times.
+because tree learners pass over their input several times. Tree fits cache each row's
+node id between levels (``cacheNodeIds``) instead of shipping the growing trees to every
+task, and let a task aggregate split statistics for more nodes per pass
+(``max_memory_mb``); neither changes the fitted trees, only how many passes they take.
 
 ``train_per_symbol`` keeps the one-model-per-symbol shape with ``applyInPandas``: each
 group holds one symbol's training and test rows only (at most ``days + 1`` rows), so no
@@ -27,6 +30,8 @@ from panelcast.operators.features import FEATURES
 from panelcast.session import checkpoint_root
 
 VECTOR = "features_vec"
+# Per-task memory for split statistics of the nodes grown in one pass over the rows.
+TREE_MEMORY_MB = 512
 
 
 def _all_set(cols) -> F.Column:
@@ -58,30 +63,34 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def fit_rf_regressor(train: DataFrame, max_depth: int = 10, num_trees: int = 100,
-                     seed: int = 42):
+                     seed: int = 42, max_memory_mb: int = TREE_MEMORY_MB):
     """Random forest regressor: every feature considered at each split, seeded."""
     rf = RandomForestRegressor(featuresCol=VECTOR, labelCol="target", numTrees=num_trees,
                                featureSubsetStrategy="all", maxDepth=max_depth, seed=seed,
-                               minInstancesPerNode=1)
+                               minInstancesPerNode=1, cacheNodeIds=True,
+                               maxMemoryInMB=max_memory_mb)
     return rf.fit(materialize(train))
 
 
 def fit_gbt_regressor(train: DataFrame, rounds: int = 100, max_depth: int = 6,
-                      learning_rate: float = 0.3, seed: int = 42):
+                      learning_rate: float = 0.3, seed: int = 42,
+                      max_memory_mb: int = TREE_MEMORY_MB):
     """Gradient-boosted regression trees with squared loss."""
     gbt = GBTRegressor(featuresCol=VECTOR, labelCol="target", maxIter=rounds,
                        maxDepth=max_depth, stepSize=learning_rate, lossType="squared",
-                       seed=seed, subsamplingRate=1.0, featureSubsetStrategy="all")
+                       seed=seed, subsamplingRate=1.0, featureSubsetStrategy="all",
+                       cacheNodeIds=True, maxMemoryInMB=max_memory_mb)
     return gbt.fit(materialize(train))
 
 
 def fit_rf_classifier(train: DataFrame, weight_col: str = "weight", max_depth: int = 10,
-                      num_trees: int = 100, seed: int = 42):
+                      num_trees: int = 100, seed: int = 42,
+                      max_memory_mb: int = TREE_MEMORY_MB):
     """Class-weighted random forest classifier, log2(#features) tried per split."""
     rf = RandomForestClassifier(featuresCol=VECTOR, labelCol="target", weightCol=weight_col,
                                 numTrees=num_trees, maxDepth=max_depth,
                                 featureSubsetStrategy="log2", minInstancesPerNode=1,
-                                seed=seed)
+                                seed=seed, cacheNodeIds=True, maxMemoryInMB=max_memory_mb)
     return rf.fit(materialize(train.withColumn("target", F.col("target").cast("double"))))
 
 
