@@ -26,13 +26,22 @@ def read_stream(spark: SparkSession, path: str, name: str,
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
-                      dynamic_overwrite: bool = False) -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_col``.
+                      dynamic_overwrite: bool = False, fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``partition_col`` as Parquet (or CSV with a header).
 
     With ``dynamic_overwrite`` only the partitions present in ``df`` are replaced, which
     is how merges rewrite just the days they touch.
     """
-    writer = df.write.mode("overwrite").partitionBy(partition_col)
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}")
+    writer = df.write.mode("overwrite").partitionBy(partition_col).format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.save(path)
+
+
+def write_features(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a feature table partitioned by symbol, so one symbol's rows read alone."""
+    write_partitioned(df, path, "symbol", fmt=fmt)
