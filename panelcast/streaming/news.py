@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import news as nw
 from panelcast.operators import store
-from panelcast.sources import read_stream
+from panelcast.sources import read_stream, stream_news_responses
 from panelcast.sources.tables import write_partitioned
 
 COUNT_COLUMNS = ["symbol", "news_date", "items", "distinct_headlines", "sources"]
@@ -47,9 +47,19 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 def start_news_stream(spark: SparkSession, source_path: str, news_path: str,
                       checkpoint_path: str, counts_path: str | None = None,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Merge fetched items under ``source_path`` into ``news_path`` (and keep counts)."""
-    stream = read_stream(spark, source_path, "news_items", max_files_per_trigger)
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      source_format: str = "parquet"):
+    """Merge fetched items under ``source_path`` into ``news_path`` (and keep counts).
+
+    ``source_format`` is ``"parquet"`` for landed ``news_items`` files or ``"json"`` for
+    raw API responses (see ``sources.news_json``).
+    """
+    if source_format == "json":
+        stream = stream_news_responses(spark, source_path, max_files_per_trigger)
+    elif source_format == "parquet":
+        stream = read_stream(spark, source_path, "news_items", max_files_per_trigger)
+    else:
+        raise ValueError(f"unsupported source format {source_format!r}")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         days = store.merge_news_items(spark, batch, news_path)
@@ -62,8 +72,8 @@ def start_news_stream(spark: SparkSession, source_path: str, news_path: str,
 
 
 def run_news_stream(spark, source_path, news_path, checkpoint_path, counts_path=None,
-                    max_files_per_trigger=None):
+                    max_files_per_trigger=None, source_format="parquet"):
     q = start_news_stream(spark, source_path, news_path, checkpoint_path, counts_path,
-                          max_files_per_trigger)
+                          max_files_per_trigger, source_format=source_format)
     q.awaitTermination()
     return store.read_clean_news(spark, news_path)
