@@ -116,3 +116,26 @@ def test_headline_classifier_held_out_accuracy(spark):
     got = scored.merge(pdf[held], on="headline", suffixes=("", "_true"))
     assert (got["label"] == got["label_true"]).mean() > 0.95
     assert got["score"].between(1 / 3, 1).all()
+
+
+def _keyword_factory():
+    """Made-up pretrained model for the test: 'up' means positive, 'down' negative."""
+    def predict(texts):
+        labels = np.array(["positive" if "up" in str(t) else "negative" if "down" in str(t)
+                           else "neutral" for t in texts], dtype=object)
+        return {"label": labels, "score": np.full(len(texts), 0.9)}
+    return predict
+
+
+def test_pretrained_model_labels_every_collected_row(spark):
+    capped = spark.createDataFrame(pd.DataFrame({
+        "symbol": ["AAA", "AAA", "AAA", "BBB"], "seq": [1, 2, 3, 1],
+        "news_id": [10, 11, 12, 13],
+        "headline": ["AAA goes up", "AAA goes up", "AAA heads down", "BBB holds"]}))
+    got = tm.pretrained_sentiment(capped, _keyword_factory, batch_size=2).toPandas()
+    got = got.sort_values(["symbol", "seq"])
+    assert got["label"].tolist() == ["positive", "positive", "negative", "neutral"]
+    assert (got["score"] == 0.9).all()
+
+    default = tm.pretrained_sentiment(capped).toPandas()
+    assert len(default) == 4 and default["label"].isin(tm.LABELS).all()
