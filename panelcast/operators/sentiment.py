@@ -114,3 +114,25 @@ def next_return_check(verdicts: DataFrame, bars: DataFrame, as_of) -> DataFrame:
               .when(F.col("verdict") == "Negative", ret < 0))
     return j.select("symbol", "verdict", "avg_score", ret.alias("next_return"),
                     F.when(ret.isNotNull(), agrees).alias("agrees"))
+
+
+def sentiment_by_day(classified: DataFrame, capped: DataFrame) -> DataFrame:
+    """Per symbol and collected news day: label counts and the mean signed confidence.
+
+    ``classified`` holds (symbol, seq, label, score) of the collected headlines and
+    ``capped`` their (symbol, seq, news_date). A positive headline counts +score, a
+    negative one -score, a neutral one 0, so ``net_score`` runs from -1 (every headline
+    confidently negative) to 1; it is the day-by-day series behind the verdict. One join
+    on the collection key and one aggregation per (symbol, day), both partial map-side.
+    """
+    lab = _label()
+    signed = (F.when(lab == "positive", F.col("score"))
+              .when(lab == "negative", -F.col("score")).otherwise(F.lit(0.0)))
+    rows = classified.select("symbol", "seq", "label", "score").join(
+        capped.select("symbol", "seq", "news_date"), ["symbol", "seq"], "inner")
+    return rows.groupBy("symbol", "news_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("headlines"),
+        F.count_if(lab == "positive").cast("bigint").alias("pos"),
+        F.count_if(lab == "negative").cast("bigint").alias("neg"),
+        F.count_if(lab == "neutral").cast("bigint").alias("neu"),
+        F.avg(signed).alias("net_score"))

@@ -201,6 +201,14 @@ def pretrained_headline_sentiment(spark, folder):
     return tm.pretrained_sentiment(collected(spark, folder))
 
 
+def sentiment_by_day(spark, folder):
+    """Daily label counts and mean signed confidence of each symbol's collected headlines,
+    labelled by the classifier trained on the labelled headlines."""
+    capped = mdl.materialize(collected(spark, folder))
+    model = tm.train_headline_classifier(table(spark, folder, "headline_labels"))
+    return se.sentiment_by_day(tm.classify_headlines(capped, model), capped)
+
+
 def news_sentiment(spark, folder):
     """Collect → classify → weighted verdict per sentiment member."""
     classified = mdl.materialize(classify_headlines(spark, folder))

@@ -139,3 +139,31 @@ def test_pretrained_model_labels_every_collected_row(spark):
 
     default = tm.pretrained_sentiment(capped).toPandas()
     assert len(default) == 4 and default["label"].isin(tm.LABELS).all()
+
+
+def test_sentiment_by_day_matches_pandas(spark):
+    from panelcast.operators import sentiment as se
+    # Made-up classifier output for the test, with a label in other case and a
+    # collected row whose classification is missing.
+    capped = pd.DataFrame({"symbol": ["AAA"] * 5 + ["BBB"] * 2, "seq": [1, 2, 3, 4, 5, 1, 2],
+                           "news_date": [dt.date(2023, 12, d) for d in (29, 29, 28, 28, 27, 29, 28)]})
+    classified = pd.DataFrame({"symbol": ["AAA"] * 4 + ["BBB"] * 2, "seq": [1, 2, 3, 4, 1, 2],
+                               "label": ["positive", "Negative", "neutral", "positive",
+                                         "negative", "neutral"],
+                               "score": [0.9, 0.6, 0.8, 0.7, 0.5, 0.99]})
+    got = se.sentiment_by_day(spark.createDataFrame(classified),
+                              spark.createDataFrame(capped)).toPandas()
+    j = classified.merge(capped, on=["symbol", "seq"])
+    lab = j["label"].str.lower()
+    j["signed"] = np.where(lab == "positive", j["score"], np.where(lab == "negative", -j["score"], 0.0))
+    want = j.assign(pos=lab == "positive", neg=lab == "negative", neu=lab == "neutral").groupby(
+        ["symbol", "news_date"]).agg(headlines=("seq", "size"), pos=("pos", "sum"),
+                                     neg=("neg", "sum"), neu=("neu", "sum"),
+                                     net_score=("signed", "mean")).reset_index()
+    key = ["symbol", "news_date"]
+    got = got.sort_values(key).reset_index(drop=True)
+    want = want.sort_values(key).reset_index(drop=True)
+    assert got[key].values.tolist() == want[key].values.tolist()
+    for c in ("headlines", "pos", "neg", "neu"):
+        assert got[c].tolist() == want[c].astype(int).tolist()
+    assert np.allclose(got["net_score"], want["net_score"], rtol=1e-12)
