@@ -62,6 +62,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _fit(estimator, train: DataFrame):
+    """Fit on the materialised rows; None when there is no training row at all (every
+    symbol too short), which the predict helpers turn into empty results."""
+    rows = materialize(train)
+    if rows.isEmpty():
+        return None
+    return estimator.fit(rows)
+
+
 def fit_rf_regressor(train: DataFrame, max_depth: int = 10, num_trees: int = 100,
                      seed: int = 42, max_memory_mb: int = TREE_MEMORY_MB):
     """Random forest regressor: every feature considered at each split, seeded."""
@@ -69,7 +78,7 @@ def fit_rf_regressor(train: DataFrame, max_depth: int = 10, num_trees: int = 100
                                featureSubsetStrategy="all", maxDepth=max_depth, seed=seed,
                                minInstancesPerNode=1, cacheNodeIds=True,
                                maxMemoryInMB=max_memory_mb)
-    return rf.fit(materialize(train))
+    return _fit(rf, train)
 
 
 def fit_gbt_regressor(train: DataFrame, rounds: int = 100, max_depth: int = 6,
@@ -80,7 +89,7 @@ def fit_gbt_regressor(train: DataFrame, rounds: int = 100, max_depth: int = 6,
                        maxDepth=max_depth, stepSize=learning_rate, lossType="squared",
                        seed=seed, subsamplingRate=1.0, featureSubsetStrategy="all",
                        cacheNodeIds=True, maxMemoryInMB=max_memory_mb)
-    return gbt.fit(materialize(train))
+    return _fit(gbt, train)
 
 
 def fit_rf_classifier(train: DataFrame, weight_col: str = "weight", max_depth: int = 10,
@@ -91,22 +100,34 @@ def fit_rf_classifier(train: DataFrame, weight_col: str = "weight", max_depth: i
                                 numTrees=num_trees, maxDepth=max_depth,
                                 featureSubsetStrategy="log2", minInstancesPerNode=1,
                                 seed=seed, cacheNodeIds=True, maxMemoryInMB=max_memory_mb)
-    return rf.fit(materialize(train.withColumn("target", F.col("target").cast("double"))))
+    return _fit(rf, train.withColumn("target", F.col("target").cast("double")))
 
 
 def predict_values(model, test: DataFrame) -> DataFrame:
+    if model is None:
+        return test.where(F.lit(False)).select(
+            "symbol", "timestamp", F.lit(None).cast("double").alias("prediction"))
     return model.transform(test).select("symbol", "timestamp",
                                         F.col("prediction").cast("double").alias("prediction"))
 
 
 def predict_classes(model, test: DataFrame, threshold: float = 0.45) -> DataFrame:
-    p = vector_to_array(F.col("probability"))[1]
+    if model is None:
+        return test.where(F.lit(False)).select(
+            "symbol", "timestamp", F.lit(None).cast("double").alias("probability"),
+            F.lit(None).cast("int").alias("predicted"))
+    # A model fitted on one class only has no class-1 entry: its probability is 0.
+    p = F.coalesce(F.try_element_at(vector_to_array(F.col("probability")), F.lit(2)),
+                   F.lit(0.0))
     return model.transform(test).select("symbol", "timestamp", p.alias("probability"),
                                         (p >= threshold).cast("int").alias("predicted"))
 
 
 def feature_importance(model, spark, features=FEATURES) -> DataFrame:
-    """(feature, importance) of a fitted tree ensemble; importances sum to 1."""
+    """(feature, importance) of a fitted tree ensemble; importances sum to 1. Without a
+    model (nothing to train on) the table is empty."""
+    if model is None:
+        return spark.createDataFrame([], "feature string, importance double")
     imp = model.featureImportances.toArray()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(features, imp)],
                                  "feature string, importance double")

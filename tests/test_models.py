@@ -167,3 +167,21 @@ def test_sentiment_by_day_matches_pandas(spark):
     for c in ("headlines", "pos", "neg", "neu"):
         assert got[c].tolist() == want[c].astype(int).tolist()
     assert np.allclose(got["net_score"], want["net_score"], rtol=1e-12)
+
+
+def test_fits_without_training_rows_or_with_one_class(spark):
+    test = _vectors(spark, _panel(20, 8))
+    empty = _vectors(spark, _panel(20, 9)).where(F.lit(False))
+    assert mdl.fit_rf_regressor(empty, num_trees=5) is None
+    assert mdl.predict_values(None, test).columns == ["symbol", "timestamp", "prediction"]
+    assert mdl.predict_values(None, test).count() == 0
+    assert mdl.predict_classes(None, test).count() == 0
+    assert mdl.feature_importance(None, spark, FEATS).count() == 0
+
+    one_class = _panel(200, 10)
+    one_class["target"] = 0.0
+    one_class["weight"] = 1.0
+    model = mdl.fit_rf_classifier(_vectors(spark, one_class), num_trees=5, max_depth=3)
+    pred = mdl.predict_classes(model, test).toPandas()
+    assert len(pred) == 20
+    assert (pred["probability"] == 0.0).all() and (pred["predicted"] == 0).all()
