@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions import norm_symbol
 from panelcast.operators.ingest import clean_bars, clean_news
 from panelcast.sources import read_table
 
@@ -12,9 +13,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean bars (one valid bar per symbol and day) from the landed deliveries."""
-    return clean_bars(read_table(spark, folder, "daily_bars"))
+def bars(spark: SparkSession, folder: str, symbols: DataFrame | None = None) -> DataFrame:
+    """Clean bars (one valid bar per symbol and day) from the landed deliveries.
+
+    With ``symbols`` (a small ``symbol`` table) the deliveries are restricted before
+    cleaning: a bar's cleaning only sees its own symbol's deliveries, so the result is
+    the same rows, but only those symbols cross the de-duplication shuffle.
+    """
+    raw = read_table(spark, folder, "daily_bars")
+    if symbols is not None:
+        raw = raw.withColumn("symbol", norm_symbol("symbol")).join(
+            symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return clean_bars(raw)
 
 
 def news(spark: SparkSession, folder: str) -> DataFrame:

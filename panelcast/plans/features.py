@@ -22,11 +22,13 @@ def feature_panel(spark: SparkSession, folder: str, watch_list: str | None = Non
                   n: int | None = TAIL) -> DataFrame:
     """Stock tails with the index return; a watch list restricts it to its members."""
     universe = table(spark, folder, "universe")
-    symbols = None
-    if watch_list is not None:
-        symbols = uni.list_symbols(universe, watch_list).join(
-            uni.stock_symbols(universe), "symbol", "left_semi")
-    return pan.panel_with_benchmark(bars(spark, folder), universe, n, symbols)
+    if watch_list is None:
+        return pan.panel_with_benchmark(bars(spark, folder), universe, n)
+    symbols = uni.list_symbols(universe, watch_list).join(
+        uni.stock_symbols(universe), "symbol", "left_semi")
+    # Only the members and the index are cleaned: the panel reads no other symbol.
+    loaded = bars(spark, folder, symbols.unionByName(uni.index_symbols(universe)))
+    return pan.panel_with_benchmark(loaded, universe, n, symbols)
 
 
 def feat_lags(spark, folder):

@@ -43,7 +43,8 @@ def cut_panel(spark: SparkSession, folder: str, watch_list: str, as_of: dt.date,
     """Feature panel of a watch list from bars cut at ``as_of`` (last days + 21 per symbol
     within 2 * days calendar days), joined with the index cut the same way."""
     universe = table(spark, folder, "universe")
-    cut = pan.panel_bars(bars(spark, folder), universe, watch_list, days, as_of)
+    loaded = bars(spark, folder, uni.panel_symbols(universe, watch_list, include_index=True))
+    cut = pan.panel_bars(loaded, universe, watch_list, days, as_of)
     return pan.panel_with_benchmark(cut, universe, days + 21, _list_members(universe, watch_list))
 
 
