@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.words import run_starts
+
 PART_BYTES = 8 << 20
 #: Slots of one merging task, as a power of two; its counters take 4 bytes each.
 RANGE_BITS = 24
@@ -55,7 +57,9 @@ def estimate_counts(parts: Parts, tokens: Callable[[pa.Table], np.ndarray]) -> D
     bits = parts.slot_bits
 
     def count(rows: pa.Table) -> pa.Table:
-        slots, seen = np.unique(tokens(rows) >> np.uint64(64 - bits), return_counts=True)
+        slots = np.sort(tokens(rows) >> np.uint64(64 - bits))
+        first = run_starts(slots)
+        slots, seen = slots[first], np.diff(first, append=len(slots))
         part = rows["part"][0].as_py()
         cuts = np.searchsorted(slots, np.arange(0, (1 << bits) + 1, 1 << RANGE_BITS, dtype=np.uint64))
         return _sparse(
@@ -91,7 +95,10 @@ class Estimates:
         self._seen = np.concatenate([seen for *_, seen in rows] or [np.zeros(0, np.uint8)])
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        """Estimated count of each hash, up to 255; 1 where nothing else hit its slot."""
+        """Estimated count of each hash, up to 255; 1 where nothing else hit its slot.
+
+        Right in any order, and many times as fast for sorted hashes.
+        """
         if not len(self._slots):
             return np.ones(len(hashes), dtype=np.uint8)
         slots = hashes >> self._shift

@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelcast.llm.sketch import Estimates, deal_parts, estimate_counts
-from panelcast.llm.words import NON_SPACE, WINDOW_BASES, find_words, text_buffer, whole_windows, window_hashes
+from panelcast.llm.words import (
+    NON_SPACE,
+    WINDOW_BASES,
+    find_words,
+    run_starts,
+    sort_order,
+    text_buffer,
+    whole_windows,
+    window_hashes,
+)
 
 #: Stands for a NULL id: such a document counts as earlier than all others.
 NULL_ID = -(1 << 63)
@@ -39,15 +48,15 @@ def remove_repeated_passages(
     bits, ranges = parts.slot_bits, max(1, parts.n_parts // 2)
 
     def hashes(rows: pa.Table) -> np.ndarray:
-        return _windows(rows, size)[2]
+        words = find_words(*text_buffer(rows["text"]), NON_SPACE)
+        return window_hashes(words.hash, size)[whole_windows(words.row, size)]
 
     def digest(key, rows: pa.Table, counts: pa.Table) -> pa.Table:
-        words, starts, high = _windows(rows, size)
-        repeated = Estimates(counts, bits)(high) > 1
-        low = window_hashes(words.hash, size, WINDOW_BASES[1])[starts[repeated]]
-        ids = _ids(rows)[words.row[starts[repeated]]]
-        high, first = np.unique(high[repeated], return_index=True)
-        return _digest_rows(key[0].as_py(), ranges, high, low[first].astype(np.uint32), ids[first])
+        words, ids, starts, high = _sorted_windows(rows, size)
+        first = run_starts(high)
+        first = first[Estimates(counts, bits)(high[first]) > 1]
+        low = window_hashes(words.hash, size, WINDOW_BASES[1])[starts[first]].astype(np.uint32)
+        return _digest_rows(key[0].as_py(), ranges, high[first], low, ids[words.row[starts[first]]])
 
     def settle(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
@@ -65,15 +74,14 @@ def remove_repeated_passages(
         return pa.table({"part": pa.array([r["part"] for r in rows], pa.int64()), "high": pa.array(found, pa.binary())})
 
     def remove(rows: pa.Table, covered: pa.Table) -> pa.Table:
-        words, starts, high = _windows(rows, size)
-        ids = _ids(rows)
-        elsewhere = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in covered["high"].to_pylist()] or [high[:0]]))
-        _, first, which = np.unique(high, return_index=True, return_inverse=True)
-        gone = ids[words.row[starts[first]]][which] < ids[words.row[starts]]
-        if len(elsewhere):
-            distinct = high[first]
-            at = np.minimum(np.searchsorted(elsewhere, distinct), len(elsewhere) - 1)
-            gone |= (elsewhere[at] == distinct)[which]
+        words, ids, starts, high = _sorted_windows(rows, size)
+        first = run_starts(high)
+        own = ids[words.row[starts]]
+        earliest = own[first]
+        elsewhere = [np.frombuffer(x, np.uint64) for x in covered["high"].to_pylist()]
+        earlier = _among(high[first], np.sort(np.concatenate([*elsewhere, high[:0]])))
+        fill = np.diff(first, append=len(high))
+        gone = np.repeat(earlier, fill) | (np.repeat(earliest, fill) < own)
         return _kept(rows, words, _under(starts[gone], size, len(words.row)))
 
     counts = estimate_counts(parts, hashes)
@@ -85,19 +93,24 @@ def remove_repeated_passages(
     return kept.withColumnRenamed("id", id_col)
 
 
-def _windows(rows: pa.Table, size: int):
-    """Words of a part by ascending id, its windows' first words, and the windows' hashes."""
+def _sorted_windows(rows: pa.Table, size: int):
+    """Words and ids of a part by ascending id; its windows' first words and hashes, by hash."""
     words = find_words(*text_buffer(_by_id(rows)["text"]), NON_SPACE)
     starts = np.flatnonzero(whole_windows(words.row, size))
-    return words, starts, window_hashes(words.hash, size)[starts]
+    high = window_hashes(words.hash, size)[starts]
+    order = sort_order(high)
+    return words, np.sort(rows["id"].fill_null(NULL_ID).to_numpy()), starts[order], high[order]
 
 
-def _by_id(rows: pa.Table) -> pa.Table:
-    return rows.take(np.argsort(rows["id"].fill_null(NULL_ID).to_numpy(), kind="stable"))
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the sorted values are among the sorted known ones."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _ids(rows: pa.Table) -> np.ndarray:
-    return np.sort(rows["id"].fill_null(NULL_ID).to_numpy())
+def _by_id(rows: pa.Table) -> pa.Table:
+    return rows.take(np.argsort(rows["id"].fill_null(NULL_ID).to_numpy(), kind="stable"))
 
 
 def _digest_rows(part: int, ranges: int, high, low, ids) -> pa.Table:

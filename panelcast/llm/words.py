@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 15
 WORD_BASE = 0x9E3779B97F4A7C15
 WINDOW_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
@@ -96,17 +96,18 @@ def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray, low
         np.concatenate(x) if parts else np.zeros(0, kind)
         for x, kind in zip(zip(*parts) if parts else ((), (), ()), (np.int64, np.int64, np.uint64))
     )
-    return Words(start, end, np.searchsorted(bounds, start, side="right") - 1, hashes)
+    fill = np.diff(np.searchsorted(start, bounds))
+    return Words(start, end, np.repeat(np.arange(len(fill)), fill), hashes)
 
 
 def _cut(data: np.ndarray, word_bytes: np.ndarray, low: int) -> int:
     """End of a block from ``low`` that does not split a word."""
-    size = BLOCK_BYTES
-    while low + size < len(data):
-        gaps = np.flatnonzero(~word_bytes[data[low + size - BLOCK_BYTES : low + size]])
+    high, look = low + BLOCK_BYTES, 256
+    while high < len(data):
+        gaps = np.flatnonzero(~word_bytes[data[high - look : high]])
         if len(gaps):
-            return low + size - BLOCK_BYTES + int(gaps[-1]) + 1
-        size += BLOCK_BYTES
+            return high - look + int(gaps[-1]) + 1
+        high, look = high + BLOCK_BYTES, BLOCK_BYTES
     return len(data)
 
 
@@ -125,11 +126,19 @@ def _block(data, row_starts, word_bytes, low):
 
 
 def window_hashes(hashes: np.ndarray, size: int, base: int = WINDOW_BASES[0]) -> np.ndarray:
-    """Hash of the ``size`` consecutive words from each word on; shorter by size-1."""
+    """Hash of the ``size`` consecutive words from each word on; shorter by size-1.
+
+    Windows of 1, 2, 4, ... words are joined to the wanted size, as in fast exponentiation.
+    """
     n = max(0, len(hashes) - size + 1)
-    out = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
-        out = out * np.uint64(base) + hashes[k : k + n]
+    out, done, run, width = np.zeros(n, dtype=np.uint64), 0, hashes, 1
+    while n and done < size:
+        if size & width:
+            out = out * np.uint64(pow(base, width, 1 << 64)) + run[done : done + n]
+            done += width
+        if done < size:
+            run = run[:-width] * np.uint64(pow(base, width, 1 << 64)) + run[width:]
+            width *= 2
     return mix(out)
 
 
@@ -137,3 +146,29 @@ def whole_windows(row: np.ndarray, size: int) -> np.ndarray:
     """Which window starts keep all their words within one row."""
     n = max(0, len(row) - size + 1)
     return row[:n] == row[size - 1 : size - 1 + n]
+
+
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """Indices that sort 64-bit hashes, equal ones in their order of appearance.
+
+    Sorts the hashes with their positions in the lowest bits, which is several times as fast as
+    an argsort, then puts right the few places where different hashes share all other bits.
+    """
+    low = np.uint64((1 << max(1, len(hashes)).bit_length()) - 1)
+    order = (np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = hashes[order]
+    mixed = np.flatnonzero(ordered[1:] < ordered[:-1])
+    if len(mixed):
+        high = ordered | low
+        firsts, lasts = (np.searchsorted(high, high[mixed], side=side) for side in ("left", "right"))
+    for first, last in {*zip(firsts.tolist(), lasts.tolist())} if len(mixed) else ():
+        run = order[first:last]
+        order[first:last] = run[np.argsort(hashes[run], kind="stable")]
+    return order
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins in a sorted array."""
+    new = np.ones(len(ordered), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(new)
