@@ -21,7 +21,8 @@ from panelcast.llm.words import NON_SPACE, WORD_BASE, find_words, mix, powers, s
 CELLS = 24
 HASHES = 3
 RANGE_BYTES = 32 << 20
-_ROWS = 128
+_ROWS = 256
+_SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
 class Digests(NamedTuple):
@@ -35,7 +36,7 @@ def paragraph_digests(texts: pa.Array, seed: int = 0x5851F42D4C957F2D) -> Digest
     """Digests of the paragraphs of each text; the words count, not the space between them.
 
     A paragraph ends with its line. Long lines are also cut after every word whose hash is a
-    multiple of 4, so that an edit within a line leaves the rest of it alike. The second copy of
+    multiple of 8, so that an edit within a line leaves the rest of it alike. The second copy of
     a paragraph within a text has a digest of its own, and so has the third.
     """
     data, bounds = text_buffer(texts)
@@ -44,7 +45,7 @@ def paragraph_digests(texts: pa.Array, seed: int = 0x5851F42D4C957F2D) -> Digest
         return Digests(words.row, words.hash)
     lines = np.searchsorted(np.flatnonzero(data == 0x0A), words.start)
     ends = np.ones(len(words.row), dtype=bool)
-    ends[:-1] = (words.hash[:-1] & np.uint64(3) == 0) | (np.diff(lines) > 0) | (np.diff(words.row) > 0)
+    ends[:-1] = (words.hash[:-1] & np.uint64(7) == 0) | (np.diff(lines) > 0) | (np.diff(words.row) > 0)
     last = np.flatnonzero(ends)
     first = np.append(0, last[:-1] + 1)
     sums = np.append(np.uint64(0), np.cumsum(words.hash * powers(WORD_BASE, len(words.hash))))
@@ -60,74 +61,107 @@ def paragraph_digests(texts: pa.Array, seed: int = 0x5851F42D4C957F2D) -> Digest
 
 
 class Tables:
-    """Lookup tables of ``size`` cells for ``n_rows`` texts: count, sum of keys, sum of checks."""
+    """A lookup table for each text of a batch: count, sum of keys and sum of checks per cell."""
 
-    def __init__(self, n_rows: int, size: int):
-        self.size = size
-        self.count = np.zeros(n_rows * size, dtype=np.int64)
-        self.keys = np.zeros(n_rows * size, dtype=np.uint64)
-        self.checks = np.zeros(n_rows * size, dtype=np.uint64)
+    def __init__(self, sizes: np.ndarray):
+        self.part = np.maximum(1, sizes // HASHES)
+        self.first = np.append(0, np.cumsum(self.part * HASHES))
+        self.count = np.zeros(self.first[-1], dtype=np.int64)
+        self.keys = np.zeros(self.first[-1], dtype=np.uint64)
+        self.checks = np.zeros(self.first[-1], dtype=np.uint64)
 
     def add(self, row: np.ndarray, key: np.ndarray, sign: np.ndarray | int) -> None:
-        part = self.size // HASHES
-        check, times = mix(key ^ np.uint64(WORD_BASE)), np.broadcast_to(np.int64(sign), key.shape)
+        check, times = _check(key), np.broadcast_to(np.int64(sign), key.shape)
+        keys, checks = key * times.astype(np.uint64), check * times.astype(np.uint64)
+        part = self.part[row]
         for k in range(HASHES):
-            place = mix(key + np.uint64(k + 1)) % np.uint64(part)
-            at = row * self.size + k * part + place.astype(np.int64)
+            place = (check * _SPREAD[k] >> np.uint64(32)) * part.astype(np.uint64) >> np.uint64(32)
+            at = self.first[row] + k * part + place.astype(np.int64)
             np.add.at(self.count, at, times)
-            np.add.at(self.keys, at, key * times.astype(np.uint64))
-            np.add.at(self.checks, at, check * times.astype(np.uint64))
+            np.add.at(self.keys, at, keys)
+            np.add.at(self.checks, at, checks)
+
+    def minus(self, other: Tables) -> Tables:
+        """What is left when another version's tables of the same sizes are subtracted."""
+        rest = Tables(self.part * HASHES)
+        rest.count, rest.keys, rest.checks = self.count - other.count, self.keys - other.keys, self.checks - other.checks
+        return rest
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Take out every digest that can be recovered: its row, key, and 1 or -1 by its side."""
         found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        at = np.flatnonzero(abs(self.count) == 1)
         while True:
-            at = np.flatnonzero(abs(self.count) == 1)
             sign = self.count[at]
-            key, check = self.keys[at] * sign.astype(np.uint64), self.checks[at] * sign.astype(np.uint64)
-            pure = mix(key ^ np.uint64(WORD_BASE)) == check
-            if not pure.any():
+            key = self.keys[at] * sign.astype(np.uint64)
+            pure = _check(key) == self.checks[at] * sign.astype(np.uint64)
+            at, key, sign = at[pure], key[pure], sign[pure]
+            if not len(at):
                 return tuple(np.concatenate(x) for x in zip(*found))
-            row, key, sign = at[pure] // self.size, key[pure], sign[pure]
+            row = np.searchsorted(self.first, at, side="right") - 1
             _, once = np.unique(mix(key + row.astype(np.uint64)), return_index=True)
             found.append((row[once], key[once], sign[once]))
             self.add(row[once], key[once], -sign[once])
+            at = np.flatnonzero(abs(self.count) == 1)
 
     def solved(self) -> np.ndarray:
         """Which rows have nothing left in them."""
-        return ~((self.count != 0) | (self.keys != 0)).reshape(-1, self.size).any(axis=1)
+        return ~np.logical_or.reduceat((self.count != 0) | (self.keys != 0), self.first[:-1])
+
+    def estimate(self) -> np.ndarray:
+        """About how many digests each row holds, from how unevenly its cells are filled."""
+        size = self.part * HASHES
+        mean = np.add.reduceat(self.count, self.first[:-1]) / size
+        squares = np.add.reduceat(self.count**2, self.first[:-1]) - size * mean**2
+        return np.ceil(squares / (HASHES * (1 - 1 / np.maximum(2, self.part)))).astype(np.int64)
 
     def text(self) -> list[str]:
         """Each row's cells as base64: counts, then keys, then checks, little-endian."""
-        parts = (self.count.astype("<i4"), self.keys.astype("<u8"), (self.checks >> np.uint64(32)).astype("<u4"))
-        rows = [x.reshape(-1, self.size) for x in parts]
-        return [base64.b64encode(b"".join(x[k].tobytes() for x in rows)).decode() for k in range(len(rows[0]))]
+        cells = (self.count.astype("<i4"), self.keys.astype("<u8"), (self.checks >> np.uint64(32)).astype("<u4"))
+        spans = zip(self.first[:-1].tolist(), self.first[1:].tolist())
+        return [base64.b64encode(b"".join(x[a:b].tobytes() for x in cells)).decode() for a, b in spans]
+
+
+def _check(key: np.ndarray) -> np.ndarray:
+    return mix(key ^ np.uint64(WORD_BASE))
+
+
+def fingerprint_tables(digests: Digests, n_rows: int) -> Tables:
+    tables = Tables(np.full(n_rows, CELLS))
+    tables.add(digests.row, digests.key, 1)
+    return tables
 
 
-def differing(left: Digests, right: Digests, n_rows: int, cells: int = CELLS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def differing(
+    left: Digests, right: Digests, rest: Tables
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digests that one of two versions lacks: row, key, and 1 (left has it) or -1 (right).
 
-    Rows whose tables do not empty are tried again with four times the cells, until all do.
+    ``rest`` is the difference of the two fingerprints. Where it cannot be peeled to the end,
+    larger tables are built, first by its estimate of the difference and then ever larger.
     """
-    found, open_rows = [], np.arange(n_rows)
-    while len(open_rows):
+    n_rows = len(rest.part)
+    found, open_rows, sizes = [], np.arange(n_rows), CELLS + 2 * rest.estimate()
+    while True:
+        row, key, sign = rest.peel()
+        done = rest.solved()
+        found.append((open_rows[row[done[row]]], key[done[row]], sign[done[row]]))
+        open_rows, sizes = open_rows[~done], sizes[~done]
+        if not len(open_rows):
+            return tuple(np.concatenate(x) for x in zip(*found))
         place = np.full(n_rows, -1)
         place[open_rows] = np.arange(len(open_rows))
-        tables = Tables(len(open_rows), cells)
-        for side, sign in ((left, 1), (right, -1)):
+        rest = Tables(sizes)
+        for side, side_sign in ((left, 1), (right, -1)):
             own = place[side.row]
-            tables.add(own[own >= 0], side.key[own >= 0], sign)
-        row, key, sign = tables.peel()
-        done = tables.solved()
-        found.append((open_rows[row[done[row]]], key[done[row]], sign[done[row]]))
-        open_rows, cells = open_rows[~done], cells * 4
-    empty = (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    return tuple(np.concatenate(x) for x in zip(empty, *found))
+            rest.add(own[own >= 0], side.key[own >= 0], side_sign)
+        sizes = sizes * 2 + CELLS
 
 
-def likeness(left: Digests, right: Digests, n_rows: int) -> np.ndarray:
+def likeness(left: Digests, right: Digests, rest: Tables) -> np.ndarray:
     """Shared paragraphs over all paragraphs of each pair of texts; 1 where both have none."""
-    row, _, sign = differing(left, right, n_rows)
+    row, _, sign = differing(left, right, rest)
+    n_rows = len(rest.part)
     n_left = np.bincount(left.row, minlength=n_rows)
     only_left = np.bincount(row[sign > 0], minlength=n_rows)
     only_right = np.bincount(row[sign < 0], minlength=n_rows)
@@ -147,13 +181,14 @@ def fingerprint_versions(versions: DataFrame, text_col: str = "text", others: tu
     def compare(text: pa.Array, *versions: pa.Array) -> pa.Array:
         columns: list[list] = [[] for _ in range(1 + 2 * len(versions))]
         for low in range(0, len(text), _ROWS):
-            own = paragraph_digests(text.slice(low, _ROWS))
-            n = len(text.slice(low, _ROWS))
-            columns[0] += _text(own, n)
+            own, n = paragraph_digests(text.slice(low, _ROWS)), min(_ROWS, len(text) - low)
+            tables = fingerprint_tables(own, n)
+            columns[0] += tables.text()
             for k, version in enumerate(versions):
                 other = paragraph_digests(version.slice(low, _ROWS))
-                columns[2 * k + 1] += _text(other, n)
-                columns[2 * k + 2] += likeness(own, other, n).tolist()
+                others = fingerprint_tables(other, n)
+                columns[2 * k + 1] += others.text()
+                columns[2 * k + 2] += likeness(own, other, tables.minus(others)).tolist()
         names = [f.split(":")[0] for f in ",".join(fields).split(",")]
         kinds = [pa.string(), *(pa.string(), pa.float64()) * len(versions)]
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
@@ -164,12 +199,6 @@ def fingerprint_versions(versions: DataFrame, text_col: str = "text", others: tu
     return found.withColumns({n: F.col("_compared").getField(n) for n in names}).drop("_compared")
 
 
-def _text(digests: Digests, n_rows: int) -> list[str]:
-    tables = Tables(n_rows, CELLS)
-    tables.add(digests.row, digests.key, 1)
-    return tables.text()
-
-
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, text and next_text, the text of the row with the next larger id; the first follows the last.
 

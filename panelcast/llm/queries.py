@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import decontaminate, fingerprints, languages, lines, mixing, quality, secrets, substrings, urls
+from panelcast.llm.near_duplicates import near_duplicate_components
 
 #: A text of at least this probability of good quality is kept.
 MIN_QUALITY = 0.7
@@ -155,3 +156,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.train_languages(docs.where(fold("doc_id", 3) != 1))
     found = languages.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document under links of at least 80 percent shared five-word shingles."""
+    return near_duplicate_components(read(spark, folder, "documents"), size=5, percent=80)
