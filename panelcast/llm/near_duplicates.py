@@ -30,8 +30,11 @@ from panelcast.llm.words import (
     window_hashes,
 )
 
-#: Most documents of one group; larger families are dealt to several groups.
+#: Most documents of a group while groups are searched for links inside.
 GROUP_SIZE = 128
+#: Most documents of a group that others are held against, and most of those at a time.
+MATRIX_GROUP_SIZE = 1024
+ASKING = 2048
 #: Groups are handled in bundles of about this many documents to a task.
 BUNDLE_SIZE = 1024
 #: Ways of partitioning the documents before the groups are held against each other.
@@ -135,11 +138,11 @@ def _shingles(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray
     return row[once], token[once]
 
 
-def _grouped(docs: DataFrame, key: Column, seed: int) -> DataFrame:
-    """Add ``group``: documents with one ``key``, dealt to several groups where there are many."""
+def _grouped(docs: DataFrame, key: Column, seed: int, size: int) -> DataFrame:
+    """Add ``group``: documents with one ``key``, dealt to groups of about ``size`` where more."""
     keyed = docs.withColumn("key", key)
-    large = keyed.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > GROUP_SIZE)
-    deal = F.pmod(F.xxhash64("id", F.lit(seed)), F.ceil(F.coalesce("members", F.lit(1)) / GROUP_SIZE))
+    large = keyed.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > size)
+    deal = F.pmod(F.xxhash64("id", F.lit(seed)), F.ceil(F.coalesce("members", F.lit(1)) / size))
     return keyed.join(large, "key", "left").withColumn("group", F.xxhash64("key", deal)).drop("members", "key")
 
 
@@ -153,7 +156,7 @@ def _links_within_groups(docs: DataFrame, seed: int, percent: int) -> DataFrame:
     Each group is searched from pivots: the first document without a link is held against all.
     """
     smallest = F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, F.lit(seed))))
-    groups = _bundle(_grouped(docs.select("id", "n", "tokens"), smallest, seed), docs.count())
+    groups = _bundle(_grouped(docs.select("id", "n", "tokens"), smallest, seed, GROUP_SIZE), docs.count())
 
     def link(rows: pa.Table) -> pa.Table:
         found = []
@@ -225,33 +228,44 @@ def _links_between_groups(docs: DataFrame, percent: int) -> DataFrame:
 
     Two sets that link share a token among the first of each, so many that the rest could not
     reach the needed overlap alone. These tokens lead from a document to the groups of smaller
-    components, whose sizes must allow a link too. One link to a group is enough.
+    components, whose sizes and later tokens must allow a link too. One link to a group is enough.
     """
-    groups = stored(_grouped(docs, F.col("component"), 0), "groups")
+    groups = stored(_grouped(docs, F.col("component"), 0, MATRIX_GROUP_SIZE), "groups")
     needed = F.ceil(F.col("n") * percent / 100)
     first = F.slice("tokens", F.lit(1), F.greatest(F.lit(0), F.size("tokens") - needed + 1).cast("int"))
-    postings = groups.select("id", "n", "component", "group", F.explode(first).alias("token"))
+    # The first shared token of a pair leaves room for no more shared ones than follow it.
+    room = (F.size("tokens") - F.col("place")).alias("room")
+    postings = groups.select("id", "n", "component", "group", "tokens", F.posexplode(first).alias("place", "token"))
+    postings = postings.select("id", "n", "component", "group", "token", room)
     mixed = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     postings = stored(postings.join(mixed.where("low < high").select("token"), "token", "left_semi"), "postings")
     matrix = postings.groupBy("token", F.col("group").alias("other"), F.col("component").alias("smaller")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most")
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("most_room")
     )
+    most_shared = F.least("room", "most_room")
     near = (
         (F.col("smaller") < F.col("component"))
         & (F.col("least") * percent <= F.col("n") * 100)
         & (F.col("n") * percent <= F.col("most") * 100)
+        & (most_shared * (100 + percent) >= (F.col("n") + F.col("least")) * percent)
     )
-    pairs = postings.select("token", "id", "n", "component").join(matrix, "token").where(near).select("id", "other").distinct()
+    pairs = postings.select("token", "id", "n", "component", "room").join(matrix, "token").where(near).select("id", "other").distinct()
     pairs = stored(pairs, "pairs")
     columns = ["group", "id", "n", "tokens"]
-    queries = pairs.join(groups.drop("group"), "id").withColumnRenamed("other", "group").select(columns)
-    members = groups.select(columns).toDF(*columns).join(pairs.select(F.col("other").alias("group")).distinct(), "group", "left_semi")
+    # A group that many documents ask is opened once for each part of them.
+    asked = pairs.groupBy("other").agg(F.ceil(F.count("*") / ASKING).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    asking = pairs.join(asked, "other").select("id", F.xxhash64("other", part).alias("opened")).join(groups.drop("group"), "id")
+    asking = asking.withColumnRenamed("opened", "group").select(columns)
+    part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    opened = asked.select(F.col("other").alias("group"), "parts", part.alias("part")).join(groups.select(columns).toDF(*columns), "group")
+    opened = opened.withColumn("group", F.xxhash64("group", "part")).select(columns)
     n_pairs = pairs.count()
 
-    def open_groups(asking: pa.Table, rows: pa.Table) -> pa.Table:
+    def open_groups(questions: pa.Table, rows: pa.Table) -> pa.Table:
         found = []
-        if len(asking) and len(rows):
-            waiting = {x.group: x for x in _by_group(asking)}
+        if len(questions) and len(rows):
+            waiting = {x.group: x for x in _by_group(questions)}
             for group in _by_group(rows):
                 own = waiting.get(group.group)
                 for k in range(len(own.ids) if own else 0):
@@ -260,6 +274,5 @@ def _links_between_groups(docs: DataFrame, percent: int) -> DataFrame:
                         found.append((own.ids[k], group.ids[near.argmax()]))
         return _links(found)
 
-    asked = _bundle(queries, n_pairs).groupBy("bundle")
-    opened = _bundle(members, n_pairs).groupBy("bundle")
-    return asked.cogroup(opened).applyInArrow(open_groups, "a bigint, b bigint")
+    bundles = _bundle(asking, n_pairs).groupBy("bundle").cogroup(_bundle(opened, n_pairs).groupBy("bundle"))
+    return bundles.applyInArrow(open_groups, "a bigint, b bigint")
