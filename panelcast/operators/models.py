@@ -144,83 +144,8 @@ def top_features(importance: DataFrame, k: int = 10) -> DataFrame:
 # One model per symbol
 
 
-class SmallForest:
-    """Bootstrap forest of variance-reduction regression trees for one symbol's rows.
-
-    Used as the default per-symbol estimator: every feature is searched at every split,
-    leaves hold the mean target, trees grow to ``max_depth`` or pure nodes.
-    """
-
-    def __init__(self, n_trees: int = 100, max_depth: int = 10, seed: int = 42):
-        self.n_trees, self.max_depth, self.seed = n_trees, max_depth, seed
-        self.trees = []
-
-    def fit(self, x: np.ndarray, y: np.ndarray) -> "SmallForest":
-        rng = np.random.default_rng(self.seed)
-        n = len(y)
-        self.trees = [self._grow(x, y, rng.integers(0, n, n)) for _ in range(self.n_trees)]
-        return self
-
-    def _grow(self, x, y, rows):
-        nodes = []  # (feature, threshold, left, right, value)
-        stack = [(rows, 0, -1, False)]
-        while stack:
-            idx, depth, parent, is_right = stack.pop()
-            node_id = len(nodes)
-            if parent >= 0:
-                f, t, left, right, v = nodes[parent]
-                nodes[parent] = (f, t, node_id, right, v) if not is_right else (f, t, left, node_id, v)
-            ys = y[idx]
-            nodes.append((-1, 0.0, -1, -1, float(ys.mean())))
-            if len(idx) < 2 or depth >= self.max_depth or np.all(ys == ys[0]):
-                continue
-            split = self._best_split(x[idx], ys)
-            if split is None:
-                continue
-            f, t = split
-            nodes[node_id] = (f, t, -1, -1, float(ys.mean()))
-            go_left = x[idx, f] <= t
-            stack.append((idx[~go_left], depth + 1, node_id, True))
-            stack.append((idx[go_left], depth + 1, node_id, False))
-        return nodes
-
-    @staticmethod
-    def _best_split(xs, ys):
-        n = len(ys)
-        order = np.argsort(xs, axis=0, kind="stable")
-        xsorted = np.take_along_axis(xs, order, axis=0)
-        ysorted = ys[order]
-        csum = np.cumsum(ysorted, axis=0)
-        csq = np.cumsum(ysorted * ysorted, axis=0)
-        k = np.arange(1, n)[:, None]
-        left = csq[:-1] - csum[:-1] ** 2 / k
-        rsum = csum[-1] - csum[:-1]
-        right = (csq[-1] - csq[:-1]) - rsum ** 2 / (n - k)
-        cost = left + right
-        cost[xsorted[1:] <= xsorted[:-1]] = np.inf
-        pos = np.unravel_index(np.argmin(cost), cost.shape)
-        if not np.isfinite(cost[pos]):
-            return None
-        i, f = pos
-        return int(f), float((xsorted[i, f] + xsorted[i + 1, f]) / 2.0)
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(x))
-        for nodes in self.trees:
-            for r in range(len(x)):
-                node = nodes[0]
-                while node[0] >= 0:
-                    node = nodes[node[2]] if x[r, node[0]] <= node[1] else nodes[node[3]]
-                out[r] += node[4]
-        return out / len(self.trees)
-
-
-def default_estimator():
-    return SmallForest(n_trees=100, max_depth=10, seed=42)
-
-
-def train_per_symbol(scaled: DataFrame, features=FEATURES,
-                     make_estimator: Callable[[], object] = default_estimator) -> DataFrame:
+def train_per_symbol(scaled: DataFrame, features,
+                     make_estimator: Callable[[], object]) -> DataFrame:
     """Fit one model per symbol on its scaled training rows and predict its test row.
 
     ``make_estimator`` returns an object with ``fit(x, y)`` and ``predict(x)`` (any

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.calendar import latest_trading_days
-from panelcast.operators.universe import checked_broadcast, list_symbols, normalized_universe
+from panelcast.operators.universe import list_symbols, normalized_universe
 
 
 def headline_matches(news: DataFrame, universe: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def headline_matches(news: DataFrame, universe: DataFrame) -> DataFrame:
     ``matched_keyword`` is the first matching keyword in list order.
     """
     kw = normalized_universe(universe).select("symbol", "news_keywords").dropDuplicates(["symbol"])
-    j = news.join(checked_broadcast(kw), "symbol", "inner")
+    j = news.join(kw, "symbol", "inner")
     text = F.lower(F.col("headline"))
     hits = F.filter("news_keywords", lambda k: k.isNotNull() & (F.length(k) > 0)
                     & F.contains(text, F.lower(k)))
@@ -42,7 +42,7 @@ def capped_headlines(news: DataFrame, universe: DataFrame, holidays: DataFrame,
     window_days = latest_trading_days(holidays, as_of, days)
     recent = news.where(F.col("news_date").isin(window_days))
     members = list_symbols(universe, watch_list)
-    recent = recent.join(checked_broadcast(members), "symbol", "left_semi")
+    recent = recent.join(members, "symbol", "left_semi")
     m = headline_matches(recent, universe)
     order = Window.partitionBy("symbol").orderBy(
         F.col("news_date").desc(), F.col("published_at").desc(), F.col("news_id").desc())

@@ -44,13 +44,17 @@ def tail_bars(bars: DataFrame, n: int | None = 271) -> DataFrame:
             .drop("_rn"))
 
 
-def date_window(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Bars whose bar date lies in [start, end], written as a timestamp range so the
-    predicate reaches the Parquet scan."""
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return bars.where((F.col("timestamp") >= F.lit(lo).cast("timestamp_ntz"))
-                      & (F.col("timestamp") < F.lit(hi).cast("timestamp_ntz")))
+def date_window(bars: DataFrame, start: dt.date | None, end: dt.date) -> DataFrame:
+    """Bars whose bar date lies in [start, end], from the first bar on without a start.
+
+    Written as a timestamp range so the predicate reaches the Parquet scan. The bounds are
+    wall-clock text, which no time zone of a machine or session can shift.
+    """
+    def midnight(day: dt.date):
+        return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+    recent = bars.where(F.col("timestamp") < midnight(end + dt.timedelta(days=1)))
+    return recent if start is None else recent.where(F.col("timestamp") >= midnight(start))
 
 
 def panel_bars(bars: DataFrame, universe: DataFrame, watch_list: str = "regression",

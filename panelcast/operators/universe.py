@@ -3,7 +3,7 @@
 The universe is a dimension table (one row per requested symbol). Joins against it carry
 no broadcast hint: the planner broadcasts it when its measured size is under the
 broadcast threshold (adaptive execution re-checks the runtime size), and shuffles both
-sides otherwise. ``checked_broadcast`` is for callers that want an explicit row check.
+sides otherwise.
 """
 
 from __future__ import annotations
@@ -15,19 +15,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import norm_symbol, trim_ws
 
-# Largest dimension table (rows) the jobs broadcast; beyond it joins shuffle normally.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint ``df`` only when its row count is within ``max_rows``.
-
-    Meant for dimension tables; the count is one cheap job over a small input. Beyond the
-    limit the DataFrame is returned unhinted so the planner shuffles both sides.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def normalized_universe(universe: DataFrame) -> DataFrame:
     return universe.withColumn("symbol", norm_symbol("symbol"))
 

@@ -102,11 +102,6 @@ def top_features(spark, folder):
     return mdl.top_features(feature_importance(spark, folder), 10)
 
 
-def train_per_symbol(spark, folder):
-    """A separate forest per regression symbol, predicting its own test row."""
-    return mdl.train_per_symbol(regression_scaled(spark, folder))
-
-
 # ---------------------------------------------------------------------------------------
 # Whole jobs
 
@@ -157,7 +152,7 @@ def single_symbol(spark: SparkSession, folder: str, symbol: str, days: int = 300
     """One symbol's next-bar return from its own 34 features (no market inputs)."""
     clean = bars(spark, folder)
     mine = clean.where(F.col("symbol") == symbol.strip().upper())
-    recent = pan.date_window(mine, as_of - dt.timedelta(days=500), as_of)
+    recent = pan.date_window(mine, None, as_of)
     tail = pan.tail_bars(recent, days + 21).select(*pan.PANEL_COLUMNS)
     rows = sp.scaled_wide(sp.time_split(feat.features_single(tail), days),
                           feat.FEATURES_NO_MARKET)
@@ -197,9 +192,14 @@ def classify_headlines(spark, folder):
     return tm.classify_headlines(collected(spark, folder), model)
 
 
-def pretrained_headline_sentiment(spark, folder):
-    """Collected headlines labelled by a pretrained model (built-in word-list model)."""
-    return tm.pretrained_sentiment(collected(spark, folder))
+def pretrained_headline_sentiment(spark, folder, make_predict_fn=tm.lexicon_factory,
+                                  as_of: dt.date = NEWS_AS_OF):
+    """Collected headlines labelled by a pretrained model.
+
+    ``make_predict_fn`` loads the caller's model on a worker and returns its prediction
+    function; without one a small word-list model stands in.
+    """
+    return tm.pretrained_sentiment(collected(spark, folder, as_of), make_predict_fn)
 
 
 def sentiment_by_day(spark, folder):

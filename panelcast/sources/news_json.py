@@ -11,7 +11,7 @@ field inside the response. The result has the ``news_items`` columns and feeds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -24,25 +24,36 @@ RESPONSE_ITEM = StructType([
     StructField("category", StringType()),
     StructField("summary", StringType()),
     StructField("url", StringType()),
+    StructField("_corrupt_record", StringType()),
 ])
 
 
+def _utc(seconds: Column) -> Column:
+    """Epoch seconds as UTC wall clock, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def _as_news_items(items: DataFrame) -> DataFrame:
-    fetched = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    """Items keyed by their id, or by a hash of their content where they have none."""
+    fetched = F.unix_micros("_metadata.file_modification_time").cast("decimal(24,0)") / 1_000_000
+    content = F.xxhash64("related", "datetime", "headline", "url", "_corrupt_record")
     return items.select(
-        F.col("id").alias("news_id"), F.col("related").alias("symbol"),
-        F.timestamp_seconds("datetime").cast("timestamp_ntz").alias("published_at"),
-        fetched.alias("fetched_at"), "source", "category", "headline", "summary", "url")
+        F.coalesce("id", content).alias("news_id"), F.col("related").alias("symbol"),
+        _utc(F.col("datetime")).alias("published_at"), _utc(fetched).alias("fetched_at"),
+        "source", "category", "headline",
+        F.coalesce("summary", "_corrupt_record").alias("summary"), "url")
 
 
 def read_news_responses(spark: SparkSession, path: str) -> DataFrame:
     """Every item of the JSON responses under ``path`` as a ``news_items`` row.
 
-    Items without an id cannot be keyed and are left out; a missing headline stays NULL
-    so that news cleaning reports it.
+    An item without an id is keyed by its content. A missing headline stays NULL so that
+    news cleaning reports it, and so does a response that is no valid JSON: it gives one
+    row with its text as the summary.
     """
     items = spark.read.schema(RESPONSE_ITEM).option("multiLine", "true").json(path)
-    return _as_news_items(items).where(F.col("news_id").isNotNull())
+    return _as_news_items(items)
 
 
 def stream_news_responses(spark: SparkSession, path: str,
@@ -51,4 +62,4 @@ def stream_news_responses(spark: SparkSession, path: str,
     reader = spark.readStream.schema(RESPONSE_ITEM).option("multiLine", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _as_news_items(reader.json(path)).where(F.col("news_id").isNotNull())
+    return _as_news_items(reader.json(path))

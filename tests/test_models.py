@@ -88,12 +88,6 @@ def test_per_symbol_models_equal_local_fits(spark):
             test[FEATS].to_numpy())
         assert np.isclose(got.loc[got.symbol == sym, "prediction"].iloc[0], want[0], rtol=1e-9)
 
-    forest = mdl.train_per_symbol(spark.createDataFrame(pdf), FEATS,
-                                  lambda: mdl.SmallForest(n_trees=10, max_depth=6)).toPandas()
-    truth = pdf[pdf["split"] == "test"].set_index("symbol")["target"]
-    for row in forest.itertuples():
-        assert abs(row.prediction - truth[row.symbol]) < 0.6
-
 
 def test_headline_classifier_held_out_accuracy(spark):
     # Made-up headlines for the test, built from a few templates per sentiment.

@@ -41,20 +41,40 @@ def test_news_responses_feed_news_cleaning(spark, tmp_path):
     _land(folder, "c.json", [], dt.datetime(2023, 12, 28, 10, 0))
 
     raw = read_news_responses(spark, folder)
-    rows = raw.toPandas().sort_values(["news_id", "fetched_at"]).reset_index(drop=True)
+    items = raw.toPandas().sort_values(["news_id", "fetched_at"]).reset_index(drop=True)
+    assert items[~items["news_id"].isin([1, 2])]["headline"].tolist() == ["no id"]
+    rows = items[items["news_id"].isin([1, 2])].reset_index(drop=True)
     assert rows["news_id"].tolist() == [1, 1, 2]
     assert rows["fetched_at"].tolist() == [pd.Timestamp("2023-12-27 15:00"),
                                            pd.Timestamp("2023-12-28 09:00"),
                                            pd.Timestamp("2023-12-27 15:00")]
     assert rows["published_at"].iloc[0] == pd.Timestamp("2023-12-27 14:30")
 
-    clean = ingest.clean_news(raw).toPandas()
-    assert clean[["news_id", "symbol", "headline"]].values.tolist() == [[1, "AAA", "New text"]]
-    assert clean["news_date"].iloc[0] == dt.date(2023, 12, 27)
+    clean = ingest.clean_news(raw).toPandas().sort_values("headline")
+    assert clean[["symbol", "headline"]].values.tolist() == [["AAA", "New text"], ["AAA", "no id"]]
+    assert set(clean["news_date"]) == {dt.date(2023, 12, 27)}
     quarantined = ingest.news_quarantine(raw).toPandas()
     assert quarantined[["news_id", "reason"]].values.tolist() == [[2, "missing_headline"]]
 
 
+def test_news_times_ignore_the_session_time_zone_and_bad_json_is_reported(spark, tmp_path):
+    t0 = int(dt.datetime(2023, 12, 28, 2, 0, tzinfo=UTC).timestamp())
+    # Made-up responses for the test; the second is deliberately cut off.
+    _land(str(tmp_path), "a.json", [{"id": 1, "related": "AAA", "datetime": t0, "headline": "Text"}],
+          dt.datetime(2023, 12, 28, 3, 0))
+    (tmp_path / "b.json").write_text('[{"id": 2, "related": "AAA", "headl')
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        rows = read_news_responses(spark, str(tmp_path)).toPandas().set_index("headline")
+        assert rows.loc["Text", "published_at"] == pd.Timestamp("2023-12-28 02:00")
+        assert rows.loc["Text", "fetched_at"] == pd.Timestamp("2023-12-28 03:00")
+        bad = ingest.news_quarantine(read_news_responses(spark, str(tmp_path)))
+        assert bad.count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_write_features_round_trip(spark, tmp_path):
     pdf = pd.DataFrame({"symbol": ["AAA", "AAA", "BBB"],
                         "timestamp": pd.to_datetime(["2023-01-02", "2023-01-03", "2023-01-02"]),
