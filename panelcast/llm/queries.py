@@ -10,6 +10,8 @@ from panelcast.llm.near_duplicates import near_duplicate_components
 
 #: A text of at least this probability of good quality is kept.
 MIN_QUALITY = 0.7
+#: Labelled documents of either label that the quality network may learn from.
+LABELLED_TEXTS = 1500
 #: The longest rule that fits a URL decides on it.
 URL_RULES = (
     urls.UrlRule("net/", "block"),
@@ -86,9 +88,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """The quality network, learned from labelled documents outside the held-out fold."""
-    labels = read(spark, folder, "labels").where(F.col("quality").isNotNull()).select("doc_id", "quality")
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    return quality.train_quality(docs.join(labels, "doc_id").where(fold("doc_id", 4) != 2))
+    labels = read(spark, folder, "labels").where(fold("doc_id", 4) != 2).select("doc_id", "quality")
+    picked = [
+        labels.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS) for k in (0, 1)
+    ]
+    # A few thousand ids at most, so only their texts leave the scan.
+    sample = F.broadcast(picked[0].unionAll(picked[1]))
+    return quality.train_quality(read(spark, folder, "documents").select("doc_id", "text").join(sample, "doc_id"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
