@@ -1,50 +1,33 @@
-"""Partitioned Parquet state tables with exact, idempotent merges.
-
-Bar state (partitioned by ``bar_date``): for every (symbol, timestamp) the distinct
-delivered rows at the greatest ``received_at`` with the reason the bar is rejected (NULL
-when valid). A bar never changes day, so a merge rewrites exactly the days its updates
-touch. The clean bar table is the state's valid rows.
-
-News state (partitioned by ``news_date``): the current row of every news id with the
-reason it is quarantined (NULL when usable). A re-fetch may move an item to another
-day; the day it leaves then keeps a ``superseded`` marker row so that the rewritten
-partition is never empty (an empty result would leave the old partition in place).
-
-Every merge reads the touched partitions, combines them with the updates, cuts the
-lineage with a reliable checkpoint and rewrites only those partitions (dynamic
-partition overwrite). Applying the same updates twice gives the same table, so a merge
-interrupted by a failure is simply run again.
+"""State tables of bars and news with exact merges that can be repeated after a stop.
+
+Bar state (by ``bar_date``): for every (symbol, timestamp) the distinct delivered rows at the
+greatest ``received_at`` with the reason the bar is rejected (NULL when valid). A bar never
+changes day, so a merge writes exactly the days its updates touch. The clean bar table is the
+state's valid rows.
+
+News state (by ``news_date``): the current row of every news id with the reason it is
+quarantined (NULL when usable). A re-fetch may move an item to another day; the day it leaves
+then keeps a ``superseded`` marker row, so that this day is written anew even if it has no
+other item.
+
+A merge combines the touched days with the updates and writes them as a new version (see
+``panelcast.sources.versions``). Applying the same updates twice gives the same table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import ingest
-from panelcast.session import checkpoint_root, local_path
-from panelcast.sources.tables import write_partitioned
+from panelcast.sources.schemas import SCHEMAS
+from panelcast.sources.versions import on_days, read_days, write_days
 
 BAR_STATE_COLUMNS = [*ingest.BAR_COLUMNS, "reason", "bar_date"]
 NEWS_STATE_COLUMNS = [*ingest.NEWS_COLUMNS, "reason"]
 SUPERSEDED = "superseded"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a written table (with its commit marker) exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _dates(df: DataFrame, col: str) -> list:
     """Distinct partition values touched by a merge (bounded by the calendar)."""
     return [r[0] for r in df.select(col).distinct().collect()]
@@ -60,35 +43,32 @@ def bar_state(deliveries: DataFrame) -> DataFrame:
     return latest.withColumn("bar_date", F.to_date("timestamp")).select(*BAR_STATE_COLUMNS)
 
 
-def write_bar_state(raw: DataFrame, path: str) -> None:
-    """Write the bar state of all deliveries (full rewrite)."""
-    write_partitioned(bar_state(raw), path, "bar_date")
+def read_bar_state(spark: SparkSession, path: str) -> DataFrame:
+    """The bar state at ``path``; no rows before the first merge."""
+    state = read_days(spark, path, "bar_date")
+    return bar_state(spark.createDataFrame([], SCHEMAS["daily_bars"])) if state is None else state
 
 
 def merge_bar_deliveries(spark: SparkSession, updates: DataFrame, path: str) -> list:
     """Merge new deliveries into the bar state at ``path``; returns the touched days."""
     upd = ingest.normalize_bars(updates)
-    if not table_exists(spark, path):
-        write_partitioned(bar_state(upd), path, "bar_date")
-        return _dates(upd.select(F.to_date("timestamp").alias("d")), "d")
     days = _dates(upd.select(F.to_date("timestamp").alias("d")), "d")
-    if not days:
-        return []
-    old = (spark.read.parquet(path).where(F.col("bar_date").isin(days))
-           .select(*ingest.BAR_COLUMNS))
-    merged = _materialize(bar_state(old.unionByName(upd)))
-    write_partitioned(merged, path, "bar_date", dynamic_overwrite=True)
+    if days:
+        old = read_bar_state(spark, path).where(on_days("bar_date", days)).select(*ingest.BAR_COLUMNS)
+        write_days(bar_state(old.unionByName(upd)), path, "bar_date")
     return days
 
 
-def read_clean_bars(spark: SparkSession, path: str) -> DataFrame:
-    """The clean bar table kept in the bar state at ``path``."""
-    return (spark.read.parquet(path).where(F.col("reason").isNull())
-            .select(*ingest.BAR_COLUMNS))
+def read_clean_bars(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
+    """The clean bar table kept in the bar state at ``path``, or only some days of it."""
+    state = read_bar_state(spark, path)
+    if days is not None:
+        state = state.where(on_days("bar_date", days))
+    return state.where(F.col("reason").isNull()).select(*ingest.BAR_COLUMNS)
 
 
 def read_bar_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col("reason").isNotNull())
+    return (read_bar_state(spark, path).where(F.col("reason").isNotNull())
             .select(*ingest.BAR_KEY, "received_at", "reason").dropDuplicates(ingest.BAR_KEY))
 
 
@@ -101,23 +81,22 @@ def news_state(raw: DataFrame) -> DataFrame:
     return cur.withColumn("reason", ingest.news_headline_problem()).select(*NEWS_STATE_COLUMNS)
 
 
-def write_news_state(raw: DataFrame, path: str) -> None:
-    write_partitioned(news_state(raw), path, "news_date")
+def read_news_state(spark: SparkSession, path: str) -> DataFrame:
+    """The news state at ``path``; no rows before the first merge."""
+    state = read_days(spark, path, "news_date")
+    return news_state(spark.createDataFrame([], SCHEMAS["news_items"])) if state is None else state
 
 
 def merge_news_items(spark: SparkSession, updates: DataFrame, path: str) -> list:
     """Merge fetched items into the news state at ``path``; returns the touched days."""
     upd = news_state(updates)
-    if not table_exists(spark, path):
-        write_partitioned(upd, path, "news_date")
-        return _dates(upd, "news_date")
-    state = spark.read.parquet(path)
+    state = read_news_state(spark, path)
     live = state.where(F.coalesce(F.col("reason"), F.lit("")) != SUPERSEDED)
     moved_from = live.join(upd.select("news_id"), "news_id", "left_semi").select("news_date")
     days = _dates(moved_from.unionByName(upd.select("news_date")), "news_date")
     if not days:
         return []
-    part = state.where(F.col("news_date").isin(days)).select(*NEWS_STATE_COLUMNS)
+    part = state.where(on_days("news_date", days)).select(*NEWS_STATE_COLUMNS)
     part_live = part.where(F.coalesce(F.col("reason"), F.lit("")) != SUPERSEDED)
     marks = part.where(F.col("reason") == SUPERSEDED)
     cand = part_live.unionByName(upd).distinct()
@@ -131,26 +110,17 @@ def merge_news_items(spark: SparkSession, updates: DataFrame, path: str) -> list
                            for c in NEWS_STATE_COLUMNS]))
     superseded = marks.unionByName(left_days).join(current.select("news_id", "news_date"),
                                                    ["news_id", "news_date"], "left_anti")
-    merged = _materialize(current.unionByName(superseded).dropDuplicates(
-        ["news_id", "news_date", "reason"]))
-    write_partitioned(merged, path, "news_date", dynamic_overwrite=True)
+    merged = current.unionByName(superseded).dropDuplicates(["news_id", "news_date", "reason"])
+    write_days(merged, path, "news_date")
     return days
 
 
 def read_clean_news(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col("reason").isNull())
+    return (read_news_state(spark, path).where(F.col("reason").isNull())
             .select(*ingest.NEWS_COLUMNS))
 
 
 def read_news_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.parquet(path)
+    return (read_news_state(spark, path)
             .where(F.col("reason").isin("missing_headline", "blank_headline"))
             .select("news_id", "symbol", "fetched_at", "reason"))
-
-
-def path_of(*parts: str) -> str:
-    return os.path.join(*parts)
-
-
-__all__ = ["merge_bar_deliveries", "merge_news_items", "read_clean_bars", "read_clean_news",
-           "write_bar_state", "write_news_state", "table_exists", "local_path"]

@@ -7,8 +7,6 @@ landed tables; the test suite compares the two.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -309,11 +307,3 @@ SELECT symbol, timestamp, e9 AS ewm_9, e12 AS ewm_12, e26 AS ewm_26 FROM rec""",
 def return_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 5th/50th/95th percentile of one-day returns per symbol."""
     return return_quantiles(windows.period_returns(bars(spark, folder), (1,)))
-
-
-def clean_bar_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct bar dates of the clean table (used by reports)."""
-    return bars(spark, folder).select(F.to_date("timestamp").alias("bar_date")).distinct()
-
-
-DEFAULT_AS_OF = dt.date(2023, 12, 29)

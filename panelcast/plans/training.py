@@ -124,8 +124,3 @@ LAST_DIRECTION_SQL = with_ctes(*_last_return_ctes("classification"), """
 SELECT symbol, timestamp,
        CAST(CASE WHEN last_return < 0 THEN 0 WHEN last_return >= 0 THEN 1 END AS INTEGER) AS actual
 FROM lr WHERE is_last""")
-
-
-def test_rows(split_rows: DataFrame) -> DataFrame:
-    """The test row of every symbol that has one."""
-    return split_rows.where(F.col("split") == "test")

@@ -74,10 +74,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "checkpoint_root", "ensure_checkpoint_dir", "scratch_path",
-           "local_path"]
+__all__ = ["build_session", "checkpoint_root", "ensure_checkpoint_dir", "scratch_path"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.sources.schemas import SCHEMAS
 
@@ -25,20 +26,16 @@ def read_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str,
-                      dynamic_overwrite: bool = False, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_col`` as Parquet (or CSV with a header).
+def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to a new folder, partitioned by a column, as Parquet or CSV with a header.
 
-    With ``dynamic_overwrite`` only the partitions present in ``df`` are replaced, which
-    is how merges rewrite just the days they touch.
+    Rows are brought together by the column first, so that a partition has few files.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
-    writer = df.write.mode("overwrite").partitionBy(partition_col).format(fmt)
+    writer = df.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
-    if dynamic_overwrite:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
 
 

@@ -21,41 +21,32 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import ingest, store
 from panelcast.operators.ewm import ewm
+from panelcast.session import checkpoint_root
 from panelcast.sources import read_stream
+from panelcast.sources.versions import version_numbers
 
 SPANS = {"ewm_12": 12.0, "ewm_26": 26.0}
 STATE_COLUMNS = ["symbol", "last_timestamp", "ewm_12", "ewm_26"]
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(),
-                                                                          "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def read_state(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Newest complete state version (older than ``before`` when given)."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    versions = [v for v in version_numbers(spark, path) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{path}/v={versions[-1]}").select(*STATE_COLUMNS)
 
 
 def update_state(spark: SparkSession, batch: DataFrame, bar_state_path: str,
-                 ewm_path: str, epoch_id: int) -> None:
+                 ewm_path: str, epoch_id: int, days: list) -> None:
+    """Write the averages after a batch whose bars lie on ``days``.
+
+    New bars of symbols that only gained bars are on those days, so only the symbols to
+    recompute read their whole history.
+    """
     changed = (ingest.normalize_bars(batch).groupBy("symbol")
                .agg(F.min("timestamp").alias("_first_changed")))
     old = read_state(spark, ewm_path, before=epoch_id)
-    clean = store.read_clean_bars(spark, bar_state_path).select("symbol", "timestamp", "close")
     if old is None:
         plan = changed.withColumn("_incremental", F.lit(False)).withColumns(
             {"_seed_12": F.lit(None).cast("double"), "_seed_26": F.lit(None).cast("double"),
@@ -67,8 +58,13 @@ def update_state(spark: SparkSession, batch: DataFrame, bar_state_path: str,
                         F.when(inc, F.col("ewm_12")).alias("_seed_12"),
                         F.when(inc, F.col("ewm_26")).alias("_seed_26"),
                         F.when(inc, F.col("last_timestamp")).alias("_after"))
-    rows = clean.join(plan, "symbol", "inner").where(
-        F.col("_after").isNull() | (F.col("timestamp") > F.col("_after")))
+    plan = plan.checkpoint(eager=True)
+    columns = ["symbol", "timestamp", "close"]
+    gained = (store.read_clean_bars(spark, bar_state_path, days).select(*columns)
+              .join(plan.where("_incremental"), "symbol").where("timestamp > _after"))
+    history = (store.read_clean_bars(spark, bar_state_path).select(*columns)
+               .join(plan.where("not _incremental"), "symbol"))
+    rows = gained.unionByName(history)
     scanned = ewm(rows, "close", SPANS, seeds={"ewm_12": "_seed_12", "ewm_26": "_seed_26"})
     last = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
     fresh = (scanned.withColumn("_rn", F.row_number().over(last)).where("_rn = 1")
@@ -85,11 +81,12 @@ def update_state(spark: SparkSession, batch: DataFrame, bar_state_path: str,
 def start_ewm_stream(spark: SparkSession, source_path: str, bar_state_path: str,
                      ewm_path: str, checkpoint_path: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True):
+    checkpoint_root(spark)
     stream = read_stream(spark, source_path, "daily_bars", max_files_per_trigger)
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        store.merge_bar_deliveries(spark, batch, bar_state_path)
-        update_state(spark, batch, bar_state_path, ewm_path, epoch_id)
+        days = store.merge_bar_deliveries(spark, batch, bar_state_path)
+        update_state(spark, batch, bar_state_path, ewm_path, epoch_id, days)
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer

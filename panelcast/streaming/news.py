@@ -2,8 +2,8 @@
 
 Fetched items are read as a stream and merged into the news state (current version per
 news id) with ``foreachBatch``. Daily counts are then recomputed for exactly the days
-the batch touched (including the day an item left when a re-fetch moved it), and those
-count partitions are rewritten. Replaying a batch after a stop repeats the same merges
+the batch touched (including the day an item left when a re-fetch moved it), and written as
+a new version of those days. Replaying a batch after a stop repeats the same merges
 and the same recount, so nothing is lost or counted twice.
 """
 
@@ -15,34 +15,36 @@ from pyspark.sql import functions as F
 from panelcast.operators import news as nw
 from panelcast.operators import store
 from panelcast.sources import read_stream, stream_news_responses
-from panelcast.sources.tables import write_partitioned
+from panelcast.sources.versions import on_days, read_days, write_days
 
 COUNT_COLUMNS = ["symbol", "news_date", "items", "distinct_headlines", "sources"]
 
 
 def refresh_counts(spark: SparkSession, news_path: str, counts_path: str, days: list) -> None:
-    """Recount the given days from the news state and rewrite their count partitions.
+    """Recount the given days from the news state and write them as a new version.
 
-    Keys that had counts before but no item now are written with zeros (their partition
-    must be rewritten, not left as it was); readers drop rows without items.
+    Keys that had counts before but no item now are written with zeros, so that a day left
+    without any item is written anew too; readers drop rows without items.
     """
     if not days:
         return
-    clean = store.read_clean_news(spark, news_path).where(F.col("news_date").isin(days))
+    clean = store.read_clean_news(spark, news_path).where(on_days("news_date", days))
     fresh = nw.news_daily_counts(clean)
-    if store.table_exists(spark, counts_path):
-        old_keys = (spark.read.parquet(counts_path).where(F.col("news_date").isin(days))
-                    .select("symbol", "news_date"))
-        gone = old_keys.join(fresh, ["symbol", "news_date"], "left_anti").select(
+    old = read_days(spark, counts_path, "news_date")
+    if old is not None:
+        zeros = old.where(on_days("news_date", days)).select(
             "symbol", "news_date", *[F.lit(0).cast("bigint").alias(c) for c in COUNT_COLUMNS[2:]])
-        fresh = fresh.unionByName(gone)
-    materialized = fresh.checkpoint(eager=True)
-    write_partitioned(materialized, counts_path, "news_date", dynamic_overwrite=True)
+        fresh = (fresh.unionByName(zeros).groupBy("symbol", "news_date")
+                 .agg(*[F.max(c).alias(c) for c in COUNT_COLUMNS[2:]]))
+    write_days(fresh, counts_path, "news_date")
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return (spark.read.parquet(counts_path).where(F.col("items") > 0)
-            .select(*COUNT_COLUMNS))
+    """Counts per symbol and day; no rows before the first recount."""
+    counts = read_days(spark, counts_path, "news_date")
+    if counts is None:
+        counts = nw.news_daily_counts(store.read_clean_news(spark, counts_path))
+    return counts.where(F.col("items") > 0).select(*COUNT_COLUMNS)
 
 
 def start_news_stream(spark: SparkSession, source_path: str, news_path: str,

@@ -8,9 +8,11 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from panelcast.operators import ingest
 from panelcast.operators import news as nw
+from panelcast.operators import store
 from panelcast.operators.ewm import ewm
 from panelcast.sources import read_news_responses
 from panelcast.streaming import bars as sb
@@ -79,6 +81,50 @@ def test_streamed_bars_and_averages_equal_batch_results(spark, tmp_path):
             assert np.isclose(state.loc[sym, c], last.loc[sym, c], rtol=1e-12)
 
 
+def test_a_merge_that_stops_leaves_the_table_and_can_be_repeated(spark, tmp_path):
+    src, path = str(tmp_path / "landed"), str(tmp_path / "bars")
+    os.makedirs(src)
+    first, second, _ = (spark.createDataFrame(b) for b in _deliveries(src))
+    store.merge_bar_deliveries(spark, first, path)
+    store.merge_bar_deliveries(spark, second, path)
+    # The second merge again, as it looks when it stopped between moving two of its days.
+    os.remove(os.path.join(path, "v=1", "_SUCCESS"))
+    day = min(n for n in os.listdir(os.path.join(path, "v=1")) if n.startswith("bar_date="))
+    for name in os.listdir(os.path.join(path, "v=1", day)):
+        os.remove(os.path.join(path, "v=1", day, name))
+    assert store.read_clean_bars(spark, path).count() == 60
+
+    store.merge_bar_deliveries(spark, second, path)
+    want = ingest.clean_bars(first.unionByName(second))
+    got = store.read_clean_bars(spark, path)
+    assert got.count() == want.count() == 70
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_a_stream_that_fails_after_a_merge_resumes_without_losing_or_doubling(spark, tmp_path):
+    src, path, progress = (str(tmp_path / n) for n in ("landed", "bars", "progress"))
+    os.makedirs(src)
+    everything = spark.createDataFrame(pd.concat(_deliveries(src)))
+
+    def fail(batch, days):
+        raise RuntimeError("stopped by the test")
+
+    query = sb.start_bar_stream(spark, src, path, progress, max_files_per_trigger=2, on_batch=fail)
+    with pytest.raises(Exception, match="stopped by the test"):
+        query.awaitTermination()
+    got = sb.run_bar_stream(spark, src, path, progress, max_files_per_trigger=2)
+    want = ingest.clean_bars(everything)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_state_without_any_delivery_is_an_empty_table(spark, tmp_path):
+    nothing = str(tmp_path / "nothing")
+    assert store.read_clean_bars(spark, nothing).count() == 0
+    assert store.read_clean_news(spark, nothing).count() == 0
+    assert sn.read_counts(spark, nothing).count() == 0
+
+
 def _land_json(folder, name, items, when):
     path = os.path.join(folder, name)
     with open(path, "w") as fh:
