@@ -42,18 +42,17 @@ def _all_set(cols) -> F.Column:
 
 
 def model_rows(scaled: DataFrame, features=FEATURES) -> tuple[DataFrame, DataFrame]:
-    """(training rows with a target, test rows with every feature set), as vectors."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
-    train = scaled.where((F.col("split") == "train") & F.col("target").isNotNull()
-                         & _all_set(features))
-    test = scaled.where((F.col("split") == "test") & _all_set(features))
-    return assembler.transform(train), assembler.transform(test)
-
+    """(training rows with a target, test rows), both with every feature set, as vectors.
 
-def unusable_test_rows(scaled: DataFrame, features=FEATURES) -> DataFrame:
-    """Symbols whose test row has a missing feature (left out of the predictions)."""
-    return (scaled.where((F.col("split") == "test") & ~_all_set(features))
-            .select("symbol", "timestamp", F.lit("null_test_feature").alias("reason")))
+    The rows are stored once, without the single feature columns, for every pass of a fit and
+    for the predictions.
+    """
+    usable = scaled.where(_all_set(features) & (
+        (F.col("split") == "test") | ((F.col("split") == "train") & F.col("target").isNotNull())))
+    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
+    kept = [c for c in scaled.columns if c in ("symbol", "timestamp", "split", "target", "weight")]
+    rows = materialize(assembler.transform(usable).select(*kept, VECTOR))
+    return rows.where("split = 'train'"), rows.where("split = 'test'")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -63,12 +62,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _fit(estimator, train: DataFrame):
-    """Fit on the materialised rows; None when there is no training row at all (every
-    symbol too short), which the predict helpers turn into empty results."""
-    rows = materialize(train)
-    if rows.isEmpty():
-        return None
-    return estimator.fit(rows)
+    """The fitted model; None when there is no training row at all (every symbol too
+    short), which the predict helpers turn into empty results."""
+    return None if train.isEmpty() else estimator.fit(train)
 
 
 def fit_rf_regressor(train: DataFrame, max_depth: int = 10, num_trees: int = 100,

@@ -44,8 +44,9 @@ def tail_bars(bars: DataFrame, n: int | None = 271) -> DataFrame:
             .drop("_rn"))
 
 
-def date_window(bars: DataFrame, start: dt.date | None, end: dt.date) -> DataFrame:
-    """Bars whose bar date lies in [start, end], from the first bar on without a start.
+def date_window(rows: DataFrame, start: dt.date | None, end: dt.date,
+                time_col: str = "timestamp") -> DataFrame:
+    """Rows whose date lies in [start, end], from the first row on without a start.
 
     Written as a timestamp range so the predicate reaches the Parquet scan. The bounds are
     wall-clock text, which no time zone of a machine or session can shift.
@@ -53,8 +54,8 @@ def date_window(bars: DataFrame, start: dt.date | None, end: dt.date) -> DataFra
     def midnight(day: dt.date):
         return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
-    recent = bars.where(F.col("timestamp") < midnight(end + dt.timedelta(days=1)))
-    return recent if start is None else recent.where(F.col("timestamp") >= midnight(start))
+    recent = rows.where(F.col(time_col) < midnight(end + dt.timedelta(days=1)))
+    return recent if start is None else recent.where(F.col(time_col) >= midnight(start))
 
 
 def panel_bars(bars: DataFrame, universe: DataFrame, watch_list: str = "regression",

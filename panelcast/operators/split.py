@@ -27,12 +27,6 @@ def time_split(features: DataFrame, days: int = 250) -> DataFrame:
     return d.withColumn("split", split)
 
 
-def too_short_symbols(split_rows: DataFrame) -> DataFrame:
-    """Symbols whose feature rows cannot give a test row, with their row count."""
-    return (split_rows.where(F.col("split") == "too_short").groupBy("symbol")
-            .agg(F.count(F.lit(1)).alias("rows")))
-
-
 def with_train_stats(split_rows: DataFrame, features=FEATURES) -> DataFrame:
     """Add _mean_<f> and _scale_<f> per symbol from its training rows (window aggregates)."""
     whole = Window.partitionBy("symbol")

@@ -7,6 +7,8 @@ landed tables; the test suite compares the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +81,11 @@ WHERE NOT EXISTS (SELECT 1 FROM clean_bars b WHERE b.symbol = u.symbol
                   AND CAST(b.timestamp AS DATE) BETWEEN DATE '2021-01-04' AND DATE '2023-12-29')""")
 
 
-def panel_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Recent bars of the regression watch list and the index, cut to 271 per symbol."""
-    return panel.panel_bars(bars(spark, folder), table(spark, folder, "universe"))
+def panel_bars(spark: SparkSession, folder: str, watch_list: str = "regression", days: int = 250,
+               as_of: dt.date = dt.date(2023, 12, 29)) -> DataFrame:
+    """Recent bars of a watch list and the index, cut to ``days + 21`` per symbol."""
+    return panel.panel_bars(bars(spark, folder), table(spark, folder, "universe"), watch_list,
+                            days, as_of)
 
 
 PANEL_BARS_SQL = with_ctes(*CLEAN_BARS_CTES, *UNIVERSE_CTES, """
@@ -99,9 +103,9 @@ SELECT symbol, timestamp, CAST(least(cnt, 271) - rn AS INTEGER) AS row_idx, open
 FROM ranked WHERE rn <= 271""")
 
 
-def tail_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Last 271 clean bars of every symbol, numbered in time order."""
-    return panel.tail_bars(bars(spark, folder), 271).select(
+def tail_bars(spark: SparkSession, folder: str, n: int = 271) -> DataFrame:
+    """Last ``n`` clean bars of every symbol, numbered in time order."""
+    return panel.tail_bars(bars(spark, folder), n).select(
         "symbol", "timestamp", "row_idx", "open", "high", "low", "close", "volume", "vwap")
 
 

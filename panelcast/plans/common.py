@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.functions import norm_symbol
 from panelcast.operators.ingest import clean_bars, clean_news
+from panelcast.operators.panel import date_window
 from panelcast.sources import read_table
 
 
@@ -27,9 +31,26 @@ def bars(spark: SparkSession, folder: str, symbols: DataFrame | None = None) ->
     return clean_bars(raw)
 
 
-def news(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean news (current version of each item with a usable headline)."""
-    return clean_news(read_table(spark, folder, "news_items"))
+def bars_from(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Clean bars of the symbol of each (symbol, timestamp) row, from that time on."""
+    raw = read_table(spark, folder, "daily_bars").withColumn("symbol", norm_symbol("symbol"))
+    starts = rows.select("symbol", F.col("timestamp").alias("_from"))
+    return clean_bars(raw.join(starts, "symbol").where("timestamp >= _from"))
+
+
+def news(spark: SparkSession, folder: str, first: dt.date | None = None,
+         last: dt.date | None = None) -> DataFrame:
+    """Clean news (current version of each item with a usable headline).
+
+    Between two days only items with any version published then are cleaned. All versions of
+    these are read, because a later fetch may have moved an item to another day.
+    """
+    raw = read_table(spark, folder, "news_items")
+    if last is None:
+        return clean_news(raw)
+    ids = date_window(raw, first, last, "published_at").select(F.col("news_id").alias("_id")).distinct()
+    found = raw.join(ids, F.col("news_id").eqNullSafe(F.col("_id")), "left_semi")
+    return clean_news(found).where(F.col("news_date").between(F.lit(first), F.lit(last)))
 
 
 def with_ctes(*parts: str, recursive: bool = False) -> str:

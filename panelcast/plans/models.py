@@ -1,7 +1,8 @@
 """Model queries and the end-to-end prediction and news jobs.
 
-Fitting is the only eager step: a query function fits its model when called and
-returns the lazily evaluated predictions.
+A query function fits its model when called and returns the predictions. The whole jobs also
+write what a run is judged by: features, metrics, importances and what was left out. These
+tables go to the folder given as ``reports``, or to a new one under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from pyspark.sql import functions as F
 from panelcast.functions import pct_change
 from panelcast.operators import evaluation as ev
 from panelcast.operators import features as feat
+from panelcast.operators import ingest
 from panelcast.operators import models as mdl
-from panelcast.operators import news as nw
 from panelcast.operators import panel as pan
 from panelcast.operators import sentiment as se
 from panelcast.operators import split as sp
 from panelcast.operators import text_model as tm
 from panelcast.operators import universe as uni
-from panelcast.plans.common import bars, news, table
+from panelcast.plans.common import bars, bars_from, table
 from panelcast.plans.features import feature_panel
+from panelcast.plans.news import capped_headlines
+from panelcast.session import scratch_path
+from panelcast.sources import write_features
 
 DAYS = 250
 JOB_AS_OF = dt.date(2023, 12, 28)
@@ -97,61 +101,121 @@ def feature_importance(spark, folder):
     return mdl.feature_importance(model, spark)
 
 
-def top_features(spark, folder):
-    """The 10 most important features of the fitted return forest."""
-    return mdl.top_features(feature_importance(spark, folder), 10)
+def top_features(spark, folder, k: int = 10):
+    """The ``k`` most important features of the fitted return forest."""
+    return mdl.top_features(feature_importance(spark, folder), k)
 
 
 # ---------------------------------------------------------------------------------------
 # Whole jobs
 
 
-def next_bar_outcome(clean_bars: DataFrame, rows: DataFrame) -> DataFrame:
-    """For (symbol, timestamp) rows: the next clean bar's close return and direction."""
+def _kept(df: DataFrame, reports: str, name: str) -> DataFrame:
+    """Write one table of a run and read it back, so that later steps do not compute it again."""
+    df.write.parquet(f"{reports}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{reports}/{name}")
+
+
+def next_bar_outcome(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """For one (symbol, timestamp) row per symbol: return and direction of the next clean bar."""
     w = Window.partitionBy("symbol").orderBy("timestamp")
-    nxt = clean_bars.select("symbol", "timestamp", "close",
-                            F.lead("close").over(w).alias("_next"))
+    nxt = bars_from(spark, folder, rows).select("symbol", "timestamp", "close",
+                                                F.lead("close").over(w).alias("_next"))
     j = rows.select("symbol", "timestamp").join(nxt, ["symbol", "timestamp"], "left")
-    up = F.when(F.col("_next").isNull(), F.lit(None)).when(
-        F.col("_next") > F.col("close"), F.lit(1)).otherwise(F.lit(0))
+    up = F.when(F.col("_next").isNotNull(), (F.col("_next") > F.col("close")).cast("int"))
     return j.select("symbol", "timestamp",
                     pct_change(F.col("_next"), F.col("close")).alias("next_return"),
-                    up.cast("int").alias("next_up"))
+                    up.alias("next_up"))
+
 
+def skipped_symbols(members: DataFrame, last_bars: DataFrame, split_rows: DataFrame,
+                    predictions: DataFrame) -> DataFrame:
+    """Members of a watch list without a prediction, their feature rows and the reason.
 
-def return_regression(spark, folder, as_of: dt.date = JOB_AS_OF, threshold: float = 0.0):
+    ``no_bars``: nothing in the date range; ``too_short``: no row left to predict after the
+    training rows; ``null_test_feature``: the row to predict lacks a feature.
+    """
+    rows = split_rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"),
+                                            F.max(F.col("split") == "test").alias("_test"))
+    d = (members.join(predictions, "symbol", "left_anti").join(rows, "symbol", "left")
+         .join(last_bars.select("symbol", F.lit(True).alias("_bars")), "symbol", "left"))
+    reason = (F.when(F.col("_bars").isNull(), "no_bars")
+              .when(F.col("_test"), "null_test_feature").otherwise("too_short"))
+    return d.select("symbol", F.coalesce("rows", F.lit(0)).alias("rows"), reason.alias("reason"))
+
+
+def _job_tables(spark, folder, make_features, watch_list, as_of, days, reports):
+    """Feature rows with their split, and the last bar of each symbol, of one run."""
+    panel = mdl.materialize(cut_panel(spark, folder, watch_list, as_of, days))
+    split = sp.time_split(make_features(panel), days)
+    write_features(split, f"{reports}/features")
+    stored = spark.read.schema(split.schema).parquet(f"{reports}/features")
+    return stored, ev.last_return(panel)
+
+
+def return_regression(spark, folder, as_of: dt.date = JOB_AS_OF, days: int = DAYS,
+                      watch_list: str = "regression", threshold: float = 0.0,
+                      reports: str | None = None):
     """Bars cut at ``as_of`` → features → split → scaling → panel forest → adjusted
-    prediction, next-bar actual and the last return of each symbol."""
-    panel = cut_panel(spark, folder, "regression", as_of)
-    model, test = fit_return_model(spark, folder, panel)
+    prediction, next-bar actual and the last return of each symbol.
+
+    Reports: features, predictions, errors, directional_accuracy, importances, skipped_symbols.
+    """
+    reports = reports or scratch_path(spark, "return-regression")
+    split, last = _job_tables(spark, folder, feat.features_regression, watch_list, as_of, days,
+                              reports)
+    train, test = mdl.model_rows(sp.scaled_wide(split))
+    model = mdl.fit_rf_regressor(train)
     pred = mdl.predict_values(model, test).withColumnRenamed("prediction", "predicted")
-    adj = ev.magnitude_adjust(pred, threshold)
-    actual = next_bar_outcome(bars(spark, folder), pred)
-    last = ev.last_return(panel).select("symbol", "last_return")
-    return (pred.select("symbol", "timestamp").join(adj.select("symbol", "adjusted"), "symbol")
-            .join(actual.select("symbol", F.col("next_return").alias("actual")), "symbol", "left")
-            .join(last, "symbol", "left")
-            .select("symbol", "timestamp", F.col("adjusted").alias("predicted"), "actual",
-                    "last_return"))
-
-
-def direction_classification(spark, folder, as_of: dt.date = JOB_AS_OF,
-                             threshold: float = 0.45):
+    adjusted = ev.magnitude_adjust(pred, threshold).select("symbol", "adjusted")
+    actual = next_bar_outcome(spark, folder, test).select("symbol", "next_return")
+    result = (pred.select("symbol", "timestamp").join(adjusted, "symbol")
+              .join(actual, "symbol", "left").join(last.drop("timestamp"), "symbol", "left")
+              .select("symbol", "timestamp", F.col("adjusted").alias("predicted"),
+                      F.col("next_return").alias("actual"), "last_return"))
+    result = _kept(result, reports, "predictions")
+    _kept(ev.regression_errors(result), reports, "errors")
+    _kept(ev.directional_accuracy(result), reports, "directional_accuracy")
+    _kept(mdl.feature_importance(model, spark), reports, "importances")
+    members = _list_members(table(spark, folder, "universe"), watch_list)
+    _kept(skipped_symbols(members, last, split, result), reports, "skipped_symbols")
+    return result
+
+
+def direction_classification(spark, folder, as_of: dt.date = JOB_AS_OF, days: int = DAYS,
+                             watch_list: str = "classification", threshold: float = 0.45,
+                             reports: str | None = None):
     """Classification features cut at ``as_of`` → weighted forest → probability,
-    predicted direction and the next bar's actual direction."""
-    panel = cut_panel(spark, folder, "classification", as_of)
-    train, test = mdl.model_rows(classification_scaled(spark, folder, panel))
-    pred = mdl.predict_classes(mdl.fit_rf_classifier(train), test, threshold)
-    actual = next_bar_outcome(bars(spark, folder), pred)
-    return pred.join(actual.select("symbol", F.col("next_up").alias("actual")), "symbol",
-                     "left").select("symbol", "timestamp", "probability", "predicted", "actual")
+    predicted direction and the next bar's actual direction.
+
+    Reports: features, predictions, accuracy, correctness, confusion_matrix, importances,
+    skipped_symbols. A symbol without a prediction counts as wrong in the accuracy.
+    """
+    reports = reports or scratch_path(spark, "direction-classification")
+    split, last = _job_tables(spark, folder, feat.features_classification, watch_list, as_of,
+                              days, reports)
+    train, test = mdl.model_rows(sp.scaled_wide(sp.with_class_weight(split)))
+    model = mdl.fit_rf_classifier(train)
+    pred = mdl.predict_classes(model, test, threshold)
+    asked = last.join(test.select("symbol", F.col("timestamp").alias("_test")), "symbol", "left")
+    asked = mdl.materialize(asked.select("symbol", F.coalesce("_test", "timestamp").alias("timestamp")))
+    actual = mdl.materialize(next_bar_outcome(spark, folder, asked).select(
+        "symbol", F.col("next_up").alias("actual")))
+    result = _kept(pred.join(actual, "symbol", "left").select(
+        "symbol", "timestamp", "probability", "predicted", "actual"), reports, "predictions")
+    _kept(ev.classification_accuracy(actual, result), reports, "accuracy")
+    _kept(ev.correctness_table(actual, result), reports, "correctness")
+    _kept(ev.confusion_matrix(actual, result), reports, "confusion_matrix")
+    _kept(mdl.feature_importance(model, spark), reports, "importances")
+    members = _list_members(table(spark, folder, "universe"), watch_list)
+    _kept(skipped_symbols(members, last, split, result), reports, "skipped_symbols")
+    return result
 
 
 def single_symbol(spark: SparkSession, folder: str, symbol: str, days: int = 300,
                   as_of: dt.date = JOB_AS_OF) -> DataFrame:
     """One symbol's next-bar return from its own 34 features (no market inputs)."""
-    clean = bars(spark, folder)
-    mine = clean.where(F.col("symbol") == symbol.strip().upper())
+    mine = bars(spark, folder).where(F.col("symbol") == symbol.strip().upper())
     recent = pan.date_window(mine, None, as_of)
     tail = pan.tail_bars(recent, days + 21).select(*pan.PANEL_COLUMNS)
     rows = sp.scaled_wide(sp.time_split(feat.features_single(tail), days),
@@ -159,7 +223,7 @@ def single_symbol(spark: SparkSession, folder: str, symbol: str, days: int = 300
     train, test = mdl.model_rows(rows, feat.FEATURES_NO_MARKET)
     model = mdl.fit_rf_regressor(train)
     pred = mdl.predict_values(model, test)
-    actual = next_bar_outcome(clean, pred)
+    actual = next_bar_outcome(spark, folder, test)
     return pred.join(actual.select("symbol", F.col("next_return").alias("actual")), "symbol",
                      "left").select("symbol", "timestamp", "prediction", "actual")
 
@@ -172,47 +236,53 @@ def busiest_symbol(spark: SparkSession, folder: str, watch_list: str = "regressi
     return row.symbol
 
 
-def single_symbol_regression(spark, folder):
-    """Single-symbol regression for the regression list's stock with the longest history."""
-    return single_symbol(spark, folder, busiest_symbol(spark, folder))
+def single_symbol_regression(spark, folder, symbol: str | None = None, days: int = 300,
+                             as_of: dt.date = JOB_AS_OF):
+    """Single-symbol regression, by default for the regression stock with the most bars."""
+    return single_symbol(spark, folder, symbol or busiest_symbol(spark, folder), days, as_of)
 
 
 # ---------------------------------------------------------------------------------------
 # News sentiment
 
 
-def collected(spark, folder, as_of: dt.date = NEWS_AS_OF) -> DataFrame:
-    universe, holidays = table(spark, folder, "universe"), table(spark, folder, "holidays")
-    return nw.capped_headlines(news(spark, folder), universe, holidays, as_of)
-
-
-def classify_headlines(spark, folder):
+def classify_headlines(spark, folder, as_of: dt.date = NEWS_AS_OF, days: int = 7, limit: int = 35):
     """Headline classifier trained on the labelled headlines, applied to the collection."""
     model = tm.train_headline_classifier(table(spark, folder, "headline_labels"))
-    return tm.classify_headlines(collected(spark, folder), model)
+    return tm.classify_headlines(capped_headlines(spark, folder, as_of, days, limit), model)
 
 
 def pretrained_headline_sentiment(spark, folder, make_predict_fn=tm.lexicon_factory,
-                                  as_of: dt.date = NEWS_AS_OF):
+                                  as_of: dt.date = NEWS_AS_OF, days: int = 7, limit: int = 35):
     """Collected headlines labelled by a pretrained model.
 
     ``make_predict_fn`` loads the caller's model on a worker and returns its prediction
     function; without one a small word-list model stands in.
     """
-    return tm.pretrained_sentiment(collected(spark, folder, as_of), make_predict_fn)
+    return tm.pretrained_sentiment(capped_headlines(spark, folder, as_of, days, limit),
+                                   make_predict_fn)
 
 
-def sentiment_by_day(spark, folder):
+def sentiment_by_day(spark, folder, as_of: dt.date = NEWS_AS_OF, days: int = 7, limit: int = 35):
     """Daily label counts and mean signed confidence of each symbol's collected headlines,
     labelled by the classifier trained on the labelled headlines."""
-    capped = mdl.materialize(collected(spark, folder))
+    capped = mdl.materialize(capped_headlines(spark, folder, as_of, days, limit))
     model = tm.train_headline_classifier(table(spark, folder, "headline_labels"))
     return se.sentiment_by_day(tm.classify_headlines(capped, model), capped)
 
 
-def news_sentiment(spark, folder):
-    """Collect → classify → weighted verdict per sentiment member."""
-    classified = mdl.materialize(classify_headlines(spark, folder))
+def news_sentiment(spark, folder, as_of: dt.date = NEWS_AS_OF, days: int = 7, limit: int = 35,
+                   reports: str | None = None):
+    """Collect → classify → weighted verdict per sentiment member.
+
+    Reports: classified headlines, annotated listing, label distribution, failed_fetch_days.
+    """
+    reports = reports or scratch_path(spark, "news-sentiment")
+    classified = _kept(classify_headlines(spark, folder, as_of, days, limit), reports, "classified")
+    _kept(se.annotated_headlines(classified), reports, "annotated")
+    _kept(se.sentiment_distribution(classified), reports, "distribution")
+    failed = ingest.failed_fetch_days(table(spark, folder, "news_fetch_log"))
+    _kept(failed, reports, "failed_fetch_days")
     members = uni.list_symbols(table(spark, folder, "universe"), "sentiment")
     return se.sentiment_score(classified, members).select(
         "symbol", "total", "pos", "neg", "neu", "avg_score", "verdict")

@@ -80,10 +80,13 @@ HEADLINE_MATCHES_SQL = with_ctes(*CLEAN_NEWS_CTES, *MATCH_CTES,
                                  "SELECT * FROM matches WHERE matched_keyword IS NOT NULL")
 
 
-def capped_headlines(spark, folder):
-    """Each sentiment member's matching headlines over its latest 7 trading days, at most 35."""
-    return nw.capped_headlines(news(spark, folder), table(spark, folder, "universe"),
-                               table(spark, folder, "holidays"), AS_OF)
+def capped_headlines(spark, folder, as_of: dt.date = AS_OF, days: int = 7, limit: int = 35,
+                     watch_list: str = "sentiment"):
+    """Each member's matching headlines over its latest trading days, at most ``limit``."""
+    universe, holidays = table(spark, folder, "universe"), table(spark, folder, "holidays")
+    window = cal.latest_trading_days(holidays, as_of, days)
+    recent = news(spark, folder, min(window), max(window))
+    return nw.capped_headlines(recent, universe, holidays, as_of, days, limit, watch_list)
 
 
 def capped_ctes(as_of: str) -> list[str]:
@@ -109,11 +112,12 @@ def capped_ctes(as_of: str) -> list[str]:
 CAPPED_HEADLINES_SQL = with_ctes(*capped_ctes("2023-12-29"), "SELECT * FROM capped")
 
 
-def collection_summary(spark, folder):
-    """Headlines per sentiment member and window day, with the running total."""
-    universe, holidays = table(spark, folder, "universe"), table(spark, folder, "holidays")
-    capped = nw.capped_headlines(news(spark, folder), universe, holidays, AS_OF)
-    return nw.collection_summary(capped, universe, holidays, AS_OF)
+def collection_summary(spark, folder, as_of: dt.date = AS_OF, days: int = 7, limit: int = 35,
+                       watch_list: str = "sentiment"):
+    """Headlines per member and window day, with the running total."""
+    capped = capped_headlines(spark, folder, as_of, days, limit, watch_list)
+    return nw.collection_summary(capped, table(spark, folder, "universe"),
+                                 table(spark, folder, "holidays"), as_of, days, watch_list)
 
 
 COLLECTION_SUMMARY_SQL = with_ctes(*capped_ctes("2023-12-29"), """
@@ -139,11 +143,9 @@ SELECT symbol, news_date, count(*) AS items, count(DISTINCT headline) AS distinc
 FROM clean_news GROUP BY symbol, news_date""")
 
 
-def distinct_headlines(spark, folder):
+def distinct_headlines(spark, folder, as_of: dt.date = AS_OF, days: int = 7, limit: int = 35):
     """Distinct collected headline texts per symbol with first position and copies."""
-    universe, holidays = table(spark, folder, "universe"), table(spark, folder, "holidays")
-    return nw.distinct_headlines(nw.capped_headlines(news(spark, folder), universe, holidays,
-                                                     AS_OF))
+    return nw.distinct_headlines(capped_headlines(spark, folder, as_of, days, limit))
 
 
 DISTINCT_HEADLINES_SQL = with_ctes(*capped_ctes("2023-12-29"), """

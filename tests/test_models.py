@@ -50,6 +50,14 @@ def test_panel_forest_learns_planted_signal(spark):
     assert abs(imp.toPandas()["importance"].sum() - 1.0) < 1e-9
 
 
+def test_boosted_trees_learn_planted_signal(spark):
+    train, test = _panel(800, 11), _panel(200, 12)
+    model = mdl.fit_gbt_regressor(_vectors(spark, train), rounds=10, max_depth=4)
+    got = mdl.predict_values(model, _vectors(spark, test)).toPandas().merge(test, on=["symbol", "timestamp"])
+    assert len(got) == len(test)
+    assert np.corrcoef(got["prediction"], got["target"])[0, 1] > 0.95
+
+
 def test_weighted_classifier_finds_rare_class(spark):
     train, test = _panel(2000, 3, classify=True), _panel(400, 4, classify=True)
     pos = train["target"].mean()
