@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import ingest, panel, universe as uni, windows
 from panelcast.operators.quantiles import return_quantiles

@@ -12,15 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def version_numbers(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
-    """Numbers of the version folders at ``path``, ascending; only finished ones by default."""
+def version_numbers(spark: SparkSession, path: str, complete: bool = True,
+                    name: str = "v") -> list[int]:
+    """Numbers of the ``<name>=<number>`` folders at ``path``, ascending; by default only
+    those that are finished."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     root = hadoop.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    marks = "v=*/_SUCCESS" if complete else "v=*"
+    marks = f"{name}=*/_SUCCESS" if complete else f"{name}=*"
     found = fs.globStatus(hadoop.Path(root, marks)) or []
     folders = [s.getPath().getParent() if complete else s.getPath() for s in found]
-    return sorted(int(folder.getName()[2:]) for folder in folders)
+    return sorted(int(folder.getName().split("=")[1]) for folder in folders)
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A version folder at ``path`` that no update has used, finished or not."""
+    return f"{path}/v={max(version_numbers(spark, path, complete=False), default=-1) + 1}"
 
 
 def _newest_days(spark: SparkSession, path: str, day_col: str) -> list[str]:
@@ -48,8 +55,8 @@ def write_days(df: DataFrame, path: str, day_col: str) -> None:
     Rows are brought together by day first, so a day has few files; a large day is still
     split over several tasks.
     """
-    number = max(version_numbers(df.sparkSession, path, complete=False), default=-1) + 1
-    df.hint("rebalance", F.col(day_col)).write.partitionBy(day_col).parquet(f"{path}/v={number}")
+    target = next_version(df.sparkSession, path)
+    df.hint("rebalance", F.col(day_col)).write.partitionBy(day_col).parquet(target)
 
 
 def on_days(day_col: str, days: list) -> Column:

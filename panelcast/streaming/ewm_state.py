@@ -1,9 +1,9 @@
 """Per-symbol exponential close averages kept current as bars stream in.
 
-State: one row per symbol (last clean bar timestamp, ewm_12, ewm_26), written as a new
-version folder per micro-batch (``v=<batch id>``); readers take the newest complete
-version, so a stop while writing never damages the previous state, and a replayed
-batch rewrites its own version.
+State: one row per symbol (last clean bar timestamp, ewm_12, ewm_26), written to a new folder
+per micro-batch (``batch=<id>/v=<attempt>``). Readers take the newest finished one, so a stop
+while writing never damages the previous state. A replayed batch starts from the state before
+it and writes another attempt.
 
 Per batch, after the deliveries are merged into the bar state:
 
@@ -23,18 +23,21 @@ from panelcast.operators import ingest, store
 from panelcast.operators.ewm import ewm
 from panelcast.session import checkpoint_root
 from panelcast.sources import read_stream
-from panelcast.sources.versions import version_numbers
+from panelcast.sources.versions import next_version, version_numbers
 
 SPANS = {"ewm_12": 12.0, "ewm_26": 26.0}
 STATE_COLUMNS = ["symbol", "last_timestamp", "ewm_12", "ewm_26"]
 
 
 def read_state(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Newest complete state version (older than ``before`` when given)."""
-    versions = [v for v in version_numbers(spark, path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/v={versions[-1]}").select(*STATE_COLUMNS)
+    """The newest finished state, or the newest from before a batch; None without any."""
+    for batch in reversed(version_numbers(spark, path, complete=False, name="batch")):
+        if before is None or batch < before:
+            attempts = version_numbers(spark, f"{path}/batch={batch}")
+            if attempts:
+                newest = f"{path}/batch={batch}/v={attempts[-1]}"
+                return spark.read.parquet(newest).select(*STATE_COLUMNS)
+    return None
 
 
 def update_state(spark: SparkSession, batch: DataFrame, bar_state_path: str,
@@ -74,8 +77,7 @@ def update_state(spark: SparkSession, batch: DataFrame, bar_state_path: str,
     replaced = plan.where(~F.col("_incremental")).select("symbol").unionByName(
         fresh.select("symbol")).distinct()
     new_state = fresh if old is None else old.join(replaced, "symbol", "left_anti").unionByName(fresh)
-    materialized = new_state.checkpoint(eager=True)
-    materialized.write.mode("overwrite").parquet(f"{ewm_path}/v={epoch_id}")
+    new_state.write.parquet(next_version(spark, f"{ewm_path}/batch={epoch_id}"))
 
 
 def start_ewm_stream(spark: SparkSession, source_path: str, bar_state_path: str,

@@ -118,6 +118,24 @@ def test_a_stream_that_fails_after_a_merge_resumes_without_losing_or_doubling(sp
     assert got.exceptAll(want).isEmpty()
 
 
+def test_replayed_batch_gives_the_same_averages(spark, tmp_path):
+    src, path, averages = (str(tmp_path / n) for n in ("landed", "bars", "ewm"))
+    os.makedirs(src)
+    batches = [spark.createDataFrame(b) for b in _deliveries(src)]
+    for number in (0, 1, 1, 2, 2):
+        days = store.merge_bar_deliveries(spark, batches[number], path)
+        se.update_state(spark, batches[number], path, averages, number, days)
+    got = {r.symbol: r for r in se.read_state(spark, averages).collect()}
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    full = ewm(ingest.clean_bars(everything), "close", se.SPANS).toPandas()
+    last = full.sort_values("timestamp").groupby("symbol").tail(1)
+    assert set(got) == set(last.symbol)
+    for row in last.itertuples():
+        assert got[row.symbol].last_timestamp == row.timestamp
+        assert got[row.symbol].ewm_12 == pytest.approx(row.ewm_12, rel=1e-12)
+        assert got[row.symbol].ewm_26 == pytest.approx(row.ewm_26, rel=1e-12)
+
+
 def test_state_without_any_delivery_is_an_empty_table(spark, tmp_path):
     nothing = str(tmp_path / "nothing")
     assert store.read_clean_bars(spark, nothing).count() == 0
