@@ -202,25 +202,26 @@ def _all_set(cols) -> F.Column:
     return cond
 
 
-def features_regression(panel: DataFrame, features=FEATURES) -> DataFrame:
+def features_regression(panel: DataFrame, features=FEATURES, carry=()) -> DataFrame:
     """Complete feature rows with their next-bar return, plus each symbol's last row.
 
     The last row carries the newest features and a NULL target: it is the row a model
-    predicts from.
+    predicts from. ``carry`` names panel columns to keep beside the features.
     """
     d = add_features(panel, None if features is FEATURES else _families_for(features))
     keep = (_all_set(features) & F.col("target_return").isNotNull()) | F.col("is_last")
-    return d.where(keep).select("symbol", "timestamp", *features,
+    return d.where(keep).select("symbol", "timestamp", *carry, *features,
                                 F.col("target_return").alias("target"))
 
 
-def features_classification(panel: DataFrame) -> DataFrame:
+def features_classification(panel: DataFrame, carry=()) -> DataFrame:
     """Complete feature rows with the next-bar direction; the last kept row of each
-    symbol gets a NULL target (it may be an earlier day than the last bar)."""
+    symbol gets a NULL target (it may be an earlier day than the last bar). ``carry`` names
+    panel columns to keep beside the features."""
     d = add_features(panel).where(_all_set(FEATURES))
     last_kept = F.lead("timestamp", 1).over(by_symbol()).isNull()
     target = F.when(~last_kept, F.col("target_direction")).cast("int")
-    return d.select("symbol", "timestamp", *FEATURES, target.alias("target"))
+    return d.select("symbol", "timestamp", *carry, *FEATURES, target.alias("target"))
 
 
 def features_single(tail: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import ingest, panel, universe as uni, windows
+from panelcast.operators import gaps, ingest, panel, universe as uni, windows
 from panelcast.operators.quantiles import return_quantiles
-from panelcast.plans.common import (CLEAN_BARS_CTES, UNIVERSE_CTES, bars, table, with_ctes)
+from panelcast.plans.common import CLEAN_BARS_CTES, UNIVERSE_CTES, WS, bars, table, with_ctes
 
 
 def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,3 +310,28 @@ SELECT symbol, timestamp, e9 AS ewm_9, e12 AS ewm_12, e26 AS ewm_26 FROM rec""",
 def return_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 5th/50th/95th percentile of one-day returns per symbol."""
     return return_quantiles(windows.period_returns(bars(spark, folder), (1,)))
+
+
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of trading days without a clean bar of a listed stock, to be requested again."""
+    return gaps.bar_gaps(table(spark, folder, "daily_bars"), table(spark, folder, "universe"))
+
+
+BAR_GAPS_SQL = with_ctes(*CLEAN_BARS_CTES, *UNIVERSE_CTES, """
+trading AS (
+  SELECT DISTINCT CAST(timestamp AS DATE) AS day FROM clean_bars
+  WHERE symbol IN (SELECT symbol FROM index_symbol))""", f"""
+expected AS (
+  SELECT symbol, day, row_number() OVER (PARTITION BY symbol ORDER BY day) AS day_no
+  FROM (SELECT DISTINCT upper(trim(u.symbol, {WS})) AS symbol, t.day
+        FROM universe u JOIN trading t
+          ON t.day >= u.listed_on AND (u.delisted_on IS NULL OR t.day < u.delisted_on)
+        WHERE NOT coalesce(u.is_index, false)))""", """
+missing AS (
+  SELECT symbol, day, day_no - row_number() OVER (PARTITION BY symbol ORDER BY day) AS run,
+         (symbol, day) IN (SELECT (symbol, CAST(timestamp AS DATE)) FROM bar_rows) AS rejected
+  FROM expected
+  WHERE (symbol, day) NOT IN (SELECT (symbol, CAST(timestamp AS DATE)) FROM clean_bars))""", """
+SELECT symbol, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+       count(*) FILTER (WHERE rejected) AS rejected_days
+FROM missing GROUP BY symbol, run""")
