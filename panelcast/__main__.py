@@ -18,7 +18,7 @@ import inspect
 
 from panelcast.session import build_session, ensure_checkpoint_dir
 
-PLAN_MODULES = ("bars", "features", "models", "news", "streams", "training")
+PLAN_MODULES = ("bars", "features", "models", "news", "streams", "studies", "training")
 
 
 def resolve(job: str):
@@ -33,8 +33,9 @@ def resolve(job: str):
 
 
 #: Options of a run that are handed to the job, with the type of each.
-RUN_OPTIONS = {"as_of": dt.date.fromisoformat, "days": int, "watch_list": str, "n": int,
-               "limit": int, "k": int, "symbol": str, "threshold": float, "reports": str}
+RUN_OPTIONS = {"as_of": dt.date.fromisoformat, "split_date": dt.date.fromisoformat, "days": int,
+               "watch_list": str, "n": int, "limit": int, "k": int, "symbol": str,
+               "threshold": float, "reports": str}
 
 
 def run_options(fn, args: argparse.Namespace) -> dict:

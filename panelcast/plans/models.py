@@ -42,14 +42,13 @@ def _list_members(universe: DataFrame, watch_list: str) -> DataFrame:
                                                        "left_semi")
 
 
-def cut_panel(spark: SparkSession, folder: str, watch_list: str, as_of: dt.date,
-              days: int = DAYS) -> DataFrame:
-    """Feature panel of a watch list from bars cut at ``as_of`` (last days + 21 per symbol
-    within 2 * days calendar days), joined with the index cut the same way."""
+def cut_bars(spark: SparkSession, folder: str, watch_list: str, as_of: dt.date,
+             days: int = DAYS) -> DataFrame:
+    """Stored bars of a watch list and the index, cut at ``as_of``: the last days + 21 of each
+    symbol within 2 * days calendar days."""
     universe = table(spark, folder, "universe")
     loaded = bars(spark, folder, uni.panel_symbols(universe, watch_list, include_index=True))
-    cut = pan.panel_bars(loaded, universe, watch_list, days, as_of)
-    return pan.panel_with_benchmark(cut, universe, days + 21, _list_members(universe, watch_list))
+    return mdl.materialize(pan.panel_bars(loaded, universe, watch_list, days, as_of))
 
 
 def regression_scaled(spark: SparkSession, folder: str, panel: DataFrame | None = None,
@@ -128,29 +127,32 @@ def next_bar_outcome(spark: SparkSession, folder: str, rows: DataFrame) -> DataF
                     up.alias("next_up"))
 
 
-def skipped_symbols(members: DataFrame, last_bars: DataFrame, split_rows: DataFrame,
+def skipped_symbols(members: DataFrame, traded: DataFrame, split_rows: DataFrame,
                     predictions: DataFrame) -> DataFrame:
     """Members of a watch list without a prediction, their feature rows and the reason.
 
-    ``no_bars``: nothing in the date range; ``too_short``: no row left to predict after the
+    ``no_bars``: not among the ``traded`` symbols of the date range; ``too_short``: no row left to predict after the
     training rows; ``null_test_feature``: the row to predict lacks a feature.
     """
     rows = split_rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"),
                                             F.max(F.col("split") == "test").alias("_test"))
     d = (members.join(predictions, "symbol", "left_anti").join(rows, "symbol", "left")
-         .join(last_bars.select("symbol", F.lit(True).alias("_bars")), "symbol", "left"))
+         .join(traded.select("symbol", F.lit(True).alias("_bars")).distinct(), "symbol", "left"))
     reason = (F.when(F.col("_bars").isNull(), "no_bars")
               .when(F.col("_test"), "null_test_feature").otherwise("too_short"))
     return d.select("symbol", F.coalesce("rows", F.lit(0)).alias("rows"), reason.alias("reason"))
 
 
 def _job_tables(spark, folder, make_features, watch_list, as_of, days, reports):
-    """Feature rows with their split, and the last bar of each symbol, of one run."""
-    panel = mdl.materialize(cut_panel(spark, folder, watch_list, as_of, days))
+    """Feature rows with their split, the last bar of each symbol and the bars of one run."""
+    universe = table(spark, folder, "universe")
+    cut = cut_bars(spark, folder, watch_list, as_of, days)
+    panel = mdl.materialize(pan.panel_with_benchmark(cut, universe, days + 21,
+                                                     _list_members(universe, watch_list)))
     split = sp.time_split(make_features(panel), days)
     write_features(split, f"{reports}/features")
     stored = spark.read.schema(split.schema).parquet(f"{reports}/features")
-    return stored, ev.last_return(panel)
+    return stored, ev.last_return(panel), cut
 
 
 def return_regression(spark, folder, as_of: dt.date = JOB_AS_OF, days: int = DAYS,
@@ -162,8 +164,8 @@ def return_regression(spark, folder, as_of: dt.date = JOB_AS_OF, days: int = DAY
     Reports: features, predictions, errors, directional_accuracy, importances, skipped_symbols.
     """
     reports = reports or scratch_path(spark, "return-regression")
-    split, last = _job_tables(spark, folder, feat.features_regression, watch_list, as_of, days,
-                              reports)
+    split, last, cut = _job_tables(spark, folder, feat.features_regression, watch_list, as_of,
+                                   days, reports)
     train, test = mdl.model_rows(sp.scaled_wide(split))
     model = mdl.fit_rf_regressor(train)
     pred = mdl.predict_values(model, test).withColumnRenamed("prediction", "predicted")
@@ -178,7 +180,7 @@ def return_regression(spark, folder, as_of: dt.date = JOB_AS_OF, days: int = DAY
     _kept(ev.directional_accuracy(result), reports, "directional_accuracy")
     _kept(mdl.feature_importance(model, spark), reports, "importances")
     members = _list_members(table(spark, folder, "universe"), watch_list)
-    _kept(skipped_symbols(members, last, split, result), reports, "skipped_symbols")
+    _kept(skipped_symbols(members, cut, split, result), reports, "skipped_symbols")
     return result
 
 
@@ -192,8 +194,8 @@ def direction_classification(spark, folder, as_of: dt.date = JOB_AS_OF, days: in
     skipped_symbols. A symbol without a prediction counts as wrong in the accuracy.
     """
     reports = reports or scratch_path(spark, "direction-classification")
-    split, last = _job_tables(spark, folder, feat.features_classification, watch_list, as_of,
-                              days, reports)
+    split, last, cut = _job_tables(spark, folder, feat.features_classification, watch_list, as_of,
+                                   days, reports)
     train, test = mdl.model_rows(sp.scaled_wide(sp.with_class_weight(split)))
     model = mdl.fit_rf_classifier(train)
     pred = mdl.predict_classes(model, test, threshold)
@@ -208,7 +210,7 @@ def direction_classification(spark, folder, as_of: dt.date = JOB_AS_OF, days: in
     _kept(ev.confusion_matrix(actual, result), reports, "confusion_matrix")
     _kept(mdl.feature_importance(model, spark), reports, "importances")
     members = _list_members(table(spark, folder, "universe"), watch_list)
-    _kept(skipped_symbols(members, last, split, result), reports, "skipped_symbols")
+    _kept(skipped_symbols(members, cut, split, result), reports, "skipped_symbols")
     return result
 
 
@@ -272,13 +274,19 @@ def sentiment_by_day(spark, folder, as_of: dt.date = NEWS_AS_OF, days: int = 7,
 
 
 def news_sentiment(spark, folder, as_of: dt.date = NEWS_AS_OF, days: int = 7, limit: int = 35,
-                   reports: str | None = None):
+                   reports: str | None = None, make_predict_fn=None):
     """Collect → classify → weighted verdict per sentiment member.
 
+    ``make_predict_fn`` loads a pretrained model that labels the headlines instead of the
+    classifier trained on the labelled ones.
     Reports: classified headlines, annotated listing, label distribution, failed_fetch_days.
     """
     reports = reports or scratch_path(spark, "news-sentiment")
-    classified = _kept(classify_headlines(spark, folder, as_of, days, limit), reports, "classified")
+    if make_predict_fn is None:
+        labelled = classify_headlines(spark, folder, as_of, days, limit)
+    else:
+        labelled = pretrained_headline_sentiment(spark, folder, make_predict_fn, as_of, days, limit)
+    classified = _kept(labelled, reports, "classified")
     _kept(se.annotated_headlines(classified), reports, "annotated")
     _kept(se.sentiment_distribution(classified), reports, "distribution")
     failed = ingest.failed_fetch_days(table(spark, folder, "news_fetch_log"))
@@ -286,3 +294,57 @@ def news_sentiment(spark, folder, as_of: dt.date = NEWS_AS_OF, days: int = 7, li
     members = uni.list_symbols(table(spark, folder, "universe"), "sentiment")
     return se.sentiment_score(classified, members).select(
         "symbol", "total", "pos", "neg", "neu", "avg_score", "verdict")
+
+
+# ---------------------------------------------------------------------------------------
+# All jobs of a run date
+
+
+#: What the outlook calls the reasons for which a job skips a symbol.
+SKIP_STATUS = {"no_bars": "no_bars", "too_short": "too_short", "null_test_feature": "incomplete"}
+
+
+def _statuses(spark: SparkSession, members: DataFrame, predictions: DataFrame,
+              reports: str) -> DataFrame:
+    """(symbol, status) of every member of a job's watch list."""
+    skipped = spark.read.parquet(f"{reports}/skipped_symbols")
+    names = F.create_map(*[F.lit(x) for pair in SKIP_STATUS.items() for x in pair])
+    reasons = skipped.select("symbol", names[F.col("reason")].alias("status"))
+    done = predictions.select("symbol", F.lit("predicted").alias("status"))
+    return members.join(reasons.unionByName(done), "symbol")
+
+
+def stock_outlook(spark, folder, as_of: dt.date = JOB_AS_OF, reports: str | None = None,
+                  make_predict_fn=None):
+    """The whole run of a date: each listed stock's predicted return, predicted direction and
+    news verdict, or why a prediction is missing.
+
+    Runs the return, direction and news jobs for ``as_of``. Their reports go to the folders
+    ``return``, ``direction`` and ``news`` under ``reports``, the result to ``outlook``.
+    """
+    reports = reports or scratch_path(spark, "outlook")
+    universe = table(spark, folder, "universe")
+    returns = return_regression(spark, folder, as_of, reports=f"{reports}/return")
+    directions = direction_classification(spark, folder, as_of, reports=f"{reports}/direction")
+    verdicts = news_sentiment(spark, folder, as_of, reports=f"{reports}/news",
+                              make_predict_fn=make_predict_fn)
+
+    stocks = (uni.watch_list_members(universe).select("symbol").distinct()
+              .join(uni.stock_symbols(universe), "symbol", "left_semi"))
+    closes = pan.date_window(bars(spark, folder, stocks), None, as_of).groupBy("symbol").agg(
+        F.max_by("close", "timestamp").alias("close"))
+    return_status = _statuses(spark, _list_members(universe, "regression"), returns,
+                              f"{reports}/return").withColumnRenamed("status", "return_status")
+    direction_status = _statuses(spark, _list_members(universe, "classification"), directions,
+                                 f"{reports}/direction").withColumnRenamed("status", "direction_status")
+    tables = [closes, return_status, direction_status,
+              returns.select("symbol", F.col("predicted").alias("predicted_return")),
+              directions.select("symbol", "probability", F.col("predicted").alias("predicted_direction")),
+              verdicts.select("symbol", F.col("total").alias("headlines"), "avg_score", "verdict")]
+    outlook = stocks
+    for part in tables:
+        outlook = outlook.join(part, "symbol", "left")
+    outlook = outlook.fillna("not_requested", ["return_status", "direction_status"]).select(
+        "symbol", "close", "return_status", "predicted_return", "direction_status", "probability",
+        "predicted_direction", "headlines", "avg_score", "verdict")
+    return _kept(outlook, reports, "outlook")
