@@ -116,7 +116,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without runs of three lines that occurred before."""
+    """Every document without runs of three lines or 50 words that occurred before."""
     kept = lines.remove_repeated_lines(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_removed", "text")
 

@@ -127,3 +127,28 @@ def test_repeated_lines_match_brute_force(spark):
     found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.text for r in found} == lines_by_hand(rows, 3)
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_long_lines_go_without_a_run_of_three(spark):
+    def words(name, n):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    long, half, other, short = words("a", 50), words("b", 30), words("c", 20), words("d", 49)
+    rows = [
+        (1, "\n".join(["one", long, "two", half, other, "three", short, "end"])),
+        (2, "\n".join(["four", long, "five"])),
+        (3, "\n".join(["six", half, other, "seven", other, half])),
+        (4, "\n".join(["eight", short, "nine", "two", half])),
+        (5, "\n".join(["ten", long, "two", "eleven", long])),
+        (6, long),
+    ]
+    docs = spark.createDataFrame([(*row, "", "") for row in rows], SCHEMA)
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert found == {
+        1: (rows[0][1], 0),
+        2: ("four\nfive", 1),
+        3: ("\n".join(["six", "seven", other, half]), 2),
+        4: (rows[3][1], 0),
+        5: ("ten\neleven", 3),
+        6: ("", 1),
+    }
