@@ -99,8 +99,10 @@ def mix_sources(
     leaves = slices.groupBy(*names).agg(F.sum("n").alias("tokens"))
     total = tokens if tokens is not None else leaves.agg(F.sum("tokens")).first()[0] or 0
     budgets = leaf_budgets(leaves, names, weights, total, epochs)
-    whole = F.floor(F.col("budget") / F.col("tokens") + F.lit(1e-9))
-    budgets = budgets.withColumn("whole", whole).withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))
+    # In whole tokens; a budget that rounding put just under its number still counts as that number.
+    budgets = budgets.withColumn("budget", F.floor(F.col("budget") + F.lit(0.01)))
+    rest = F.col("budget") % F.col("tokens")
+    budgets = budgets.withColumn("rest", rest).withColumn("whole", F.floor((F.col("budget") - rest) / F.col("tokens")))
     ends = _last_slices(slices, budgets, names)
     return _chosen(own, ends, names, docs.columns)
 
