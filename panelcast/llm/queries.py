@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontaminate, fingerprints, languages, lines, mixing, quality, secrets, substrings, urls
+from panelcast.llm import (
+    decontaminate,
+    fingerprints,
+    languages,
+    lines,
+    mixing,
+    packing,
+    quality,
+    ranking,
+    secrets,
+    substrings,
+    urls,
+)
 from panelcast.llm.near_duplicates import near_duplicate_components
 
 #: A text of at least this probability of good quality is kept.
@@ -167,3 +182,29 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document under links of at least 80 percent shared five-word shingles."""
     return near_duplicate_components(read(spark, folder, "documents"), size=5, percent=80)
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Pieces of all documents in full training sequences of up to 2,048 tokens.
+
+    ``tokenizer`` is the path of the tokenizer file, by default ``word_bpe_49k.json`` in the folder
+    that the environment variable ``TOKENIZER_DIR`` names. Only the Spark driver reads it.
+    """
+    path = Path(tokenizer) if tokenizer else Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read(spark, folder, "documents"), path.read_text(encoding="utf-8"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "context",
+        "step_id",
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that answer best to the words of each benchmark item."""
+    return ranking.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
