@@ -6,19 +6,16 @@ q = 1 - a. Spark has no recurrence operator, so the scan is rewritten as window
 * rows of a symbol are numbered i = 0, 1, ... and cut into blocks of B rows
   (b = i div B, j = i mod B);
 * inside a block, ``local_i = q^j * sum_{k <= j} c_k q^-k`` with c_0 = x_0 on the very
-  first row and c = a * x elsewhere: a running window sum over (symbol, block); B is
-  chosen so that q^-B stays far from overflow;
-* the carry into block b is the average at the end of block b - 1. With L the block-end
-  locals and Q = q^B it folds as C_b = Q * C_{b-1} + L_{b-1}; the fold runs over one row
-  per block (``aggregate`` of the earlier block ends), so it is tiny next to the rows;
-* y_i = local_i + q^(j+1) * C_b.
-
-The carry is a running window over the rows themselves: for a row of block b the frame
-(unbounded preceding, one row before) holds exactly the ends of blocks 0..b-1, since a
-block's own end is its last row. ``collect_list`` of the block-end locals over that frame
-(NULL elsewhere, so skipped) is folded with ``aggregate``. No join or union brings the
-carries back, so the rows are computed once and the scan adds sorts inside the symbol
-partitions but no shuffle. The list has one entry per earlier block (rows / B).
+  first row and c = a * x elsewhere: a running window sum over (symbol, block);
+* y_i = local_i + q^(j+1) * (local at the end of the block before).
+
+Blocks are as long as q^-B stays far from overflow. What reaches a row from two blocks back
+is then smaller than the rounding of a double, so one earlier value replaces a fold over all
+earlier blocks: a running ``last`` over the rows themselves. Every row costs the same however
+long the history is, and the scan adds sorts inside the symbol partitions but no shuffle.
+
+Averages share their blocks if their decays allow it. One that decays too slowly for the
+blocks of the fastest (by a factor of about 14) gets longer blocks of its own.
 """
 
 from __future__ import annotations
@@ -28,24 +25,21 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BLOCK = 256
 # Largest power of ten q^-j may reach inside a block (doubles overflow near 1e308).
 EXPONENT_BUDGET = 250.0
+# Power of ten by which a value must have decayed over a block to be left out after it.
+NEGLIGIBLE = 18.0
 
 
-def block_size(decays) -> int:
-    size = MAX_BLOCK
-    for q in decays:
-        if 0.0 < q < 1.0:
-            size = min(size, max(1, int(EXPONENT_BUDGET / -math.log10(q))))
-    return size
-
-
-def _decay_fold(factor: float):
-    """Fold step acc * factor + e for ``aggregate`` over block-end values."""
-    def step(acc, e):
-        return acc * F.lit(factor) + e
-    return step
+def block_sizes(decays) -> dict[float, int]:
+    """Rows per block for each decay q in (0, 1); as few different sizes as possible."""
+    sizes, size = {}, 0
+    for q in sorted(d for d in decays if 0.0 < d < 1.0):
+        digits = -math.log10(q)
+        if size * digits < NEGLIGIBLE:
+            size = max(1, int(EXPONENT_BUDGET / digits))
+        sizes[q] = size
+    return sizes
 
 
 def decay_filters(df: DataFrame, value_col: str, filters: dict[str, tuple[float, float]],
@@ -62,43 +56,42 @@ def decay_filters(df: DataFrame, value_col: str, filters: dict[str, tuple[float,
     """
     seeds = seeds or {}
     cols = df.columns
-    size = block_size(q for q, _ in filters.values())
+    sizes = block_sizes(q for q, _ in filters.values())
     by_row = Window.partitionBy(partition).orderBy(order)
-    i = F.row_number().over(by_row) - 1
-    d = df.select(*cols, i.alias("_i")).select(
-        *cols, "_i", F.floor(F.col("_i") / size).cast("long").alias("_b"),
-        (F.col("_i") % size).cast("int").alias("_j"))
-    in_block = (Window.partitionBy(partition, "_b").orderBy("_j")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = F.col(value_col)
+    d = df.select(*cols, (F.row_number().over(by_row) - 1).alias("_i")).withColumns(
+        {f"_b{size}": F.floor(F.col("_i") / size).cast("long") for size in set(sizes.values())})
+    x, i = F.col(value_col), F.col("_i")
     locals_ = {}
     for name, (q, a) in filters.items():
-        first = F.col("_i") == 0
+        first = i == 0
         if name in seeds:
             first = first & F.col(seeds[name]).isNull()
         c = F.when(first, x).otherwise(F.lit(a) * x)
         if q == 0.0:
             locals_[f"_local_{name}"] = c
             continue
-        locals_[f"_local_{name}"] = (F.pow(F.lit(q), F.col("_j"))
-                                     * F.sum(c * F.pow(F.lit(q), -F.col("_j"))).over(in_block))
+        in_block = (Window.partitionBy(partition, f"_b{sizes[q]}").orderBy("_i")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        j = i % sizes[q]
+        locals_[f"_local_{name}"] = F.pow(F.lit(q), j) * F.sum(c * F.pow(F.lit(q), -j)).over(in_block)
     d = d.withColumns(locals_)
 
-    # Carry into each row's block, folded over the ends of all earlier blocks.
+    # The value at the end of the block before: the last one that lies before the row.
     before = (Window.partitionBy(partition).orderBy("_i")
               .rowsBetween(Window.unboundedPreceding, -1))
-    is_end = F.col("_j") == size - 1
+    slow = {name: q for name, (q, _) in filters.items() if q != 0.0}
     out = d.withColumns({
-        f"_carry_{name}": F.aggregate(
-            F.collect_list(F.when(is_end, F.col(f"_local_{name}"))).over(before),
-            F.lit(0.0), _decay_fold(q ** size))
-        for name, (q, _) in filters.items()})
+        f"_carry_{name}": F.last(F.when(i % sizes[q] == sizes[q] - 1, F.col(f"_local_{name}")),
+                                 ignorenulls=True).over(before)
+        for name, q in slow.items()})
     values = []
     for name, (q, _) in filters.items():
-        carry = F.coalesce(F.col(f"_carry_{name}"), F.lit(0.0))
-        y = F.col(f"_local_{name}") + carry * F.pow(F.lit(q), F.col("_j") + 1)
+        y = F.col(f"_local_{name}")
+        if name in slow:
+            carry = F.coalesce(F.col(f"_carry_{name}"), F.lit(0.0))
+            y = y + carry * F.pow(F.lit(q), i % sizes[q] + 1)
         if name in seeds:
-            y = y + F.coalesce(F.col(seeds[name]), F.lit(0.0)) * F.pow(F.lit(q), F.col("_i") + 1)
+            y = y + F.coalesce(F.col(seeds[name]), F.lit(0.0)) * F.pow(F.lit(q), i + 1)
         values.append(y.alias(name))
     return out.select(*cols, *values)
 
