@@ -8,7 +8,9 @@ state's valid rows.
 News state (by ``news_date``): the current row of every news id with the reason it is
 quarantined (NULL when usable). A re-fetch may move an item to another day; the day it leaves
 then keeps a ``superseded`` marker row, so that this day is written anew even if it has no
-other item.
+other item. An index beside the state, cut by ranges of ids, tells the day of every item, so a
+merge reads the ranges of the ids it brings and the days they are on, however long the history.
+Vendors number items in order, so these are few.
 
 A merge combines the touched days with the updates and writes them as a new version (see
 ``panelcast.sources.versions``). Applying the same updates twice gives the same table.
@@ -26,6 +28,9 @@ from panelcast.sources.versions import on_days, read_days, write_days
 BAR_STATE_COLUMNS = [*ingest.BAR_COLUMNS, "reason", "bar_date"]
 NEWS_STATE_COLUMNS = [*ingest.NEWS_COLUMNS, "reason"]
 SUPERSEDED = "superseded"
+INDEX_COLUMNS = ["news_id", "news_date", "fetched_at", "id_range"]
+#: News ids in one range of the index.
+RANGE_IDS = 100_000
 
 
 def _dates(df: DataFrame, col: str) -> list:
@@ -87,15 +92,28 @@ def read_news_state(spark: SparkSession, path: str) -> DataFrame:
     return news_state(spark.createDataFrame([], SCHEMAS["news_items"])) if state is None else state
 
 
+def _index_rows(news: DataFrame) -> DataFrame:
+    return news.withColumn("id_range", F.floor(F.col("news_id") / RANGE_IDS)).select(*INDEX_COLUMNS)
+
+
 def merge_news_items(spark: SparkSession, updates: DataFrame, path: str) -> list:
-    """Merge fetched items into the news state at ``path``; returns the touched days."""
+    """Merge fetched items into the news state at ``path``; returns the touched days.
+
+    The state is written before its index. If the merge stops in between, the index still names
+    the days that the items came from, so the same merge can be run again.
+    """
     upd = news_state(updates)
-    state = read_news_state(spark, path)
-    live = state.where(F.coalesce(F.col("reason"), F.lit("")) != SUPERSEDED)
-    moved_from = live.join(upd.select("news_id"), "news_id", "left_semi").select("news_date")
-    days = _dates(moved_from.unionByName(upd.select("news_date")), "news_date")
-    if not days:
+    brought = _index_rows(upd)
+    ranges = _dates(brought, "id_range")
+    if not ranges:
         return []
+    state, index = read_news_state(spark, path), read_days(spark, f"{path}/ids", "id_range")
+    if index is None:  # A state written before it had an index gets one from its rows.
+        known = _index_rows(state.where(F.coalesce("reason", F.lit("")) != SUPERSEDED))
+    else:
+        known = index.where(on_days("id_range", ranges)).select(*INDEX_COLUMNS)
+    moved_from = known.join(brought.select("news_id"), "news_id", "left_semi").select("news_date")
+    days = _dates(moved_from.unionByName(brought.select("news_date")), "news_date")
     part = state.where(on_days("news_date", days)).select(*NEWS_STATE_COLUMNS)
     part_live = part.where(F.coalesce(F.col("reason"), F.lit("")) != SUPERSEDED)
     marks = part.where(F.col("reason") == SUPERSEDED)
@@ -112,6 +130,9 @@ def merge_news_items(spark: SparkSession, updates: DataFrame, path: str) -> list
                                                    ["news_id", "news_date"], "left_anti")
     merged = current.unionByName(superseded).dropDuplicates(["news_id", "news_date", "reason"])
     write_days(merged, path, "news_date")
+    latest = (known.unionByName(brought).groupBy("news_id", "id_range")
+              .agg(F.max_by("news_date", "fetched_at").alias("news_date"), F.max("fetched_at").alias("fetched_at")))
+    write_days(latest.select(*INDEX_COLUMNS), f"{path}/ids", "id_range")
     return days
 
 

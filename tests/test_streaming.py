@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -15,6 +16,7 @@ from panelcast.operators import news as nw
 from panelcast.operators import store
 from panelcast.operators.ewm import ewm
 from panelcast.sources import read_news_responses
+from panelcast.sources.schemas import SCHEMAS
 from panelcast.streaming import bars as sb
 from panelcast.streaming import ewm_state as se
 from panelcast.streaming import news as sn
@@ -136,6 +138,54 @@ def test_replayed_batch_gives_the_same_averages(spark, tmp_path):
         assert got[row.symbol].ewm_26 == pytest.approx(row.ewm_26, rel=1e-12)
 
 
+def _news(spark, *items):
+    """Fetched items from (id, day of January, hour of the fetch, headline)."""
+    rows = [(i, "AAA", dt.datetime(2023, 1, day), dt.datetime(2023, 2, 1, hour), "S", "C", text, None, "u")
+            for i, day, hour, text in items]
+    return spark.createDataFrame(rows, SCHEMAS["news_items"])
+
+
+def test_a_news_merge_reads_only_the_index_and_the_touched_days(spark, tmp_path):
+    path = str(tmp_path / "news")
+    first = _news(spark, *[(k, k % 9 + 1, 1, f"Item {k}") for k in range(50)], (900_000, 20, 1, "Far id"))
+    store.merge_news_items(spark, first, path)
+    # Days and id ranges that the next merge has no business with can no longer be read.
+    untouched = glob.glob(f"{path}/v=0/news_date=2023-01-0[4-9]/*.parquet") + glob.glob(
+        f"{path}/ids/v=0/id_range=9/*.parquet")
+    assert len(untouched) >= 7
+    kept = {name: open(name, "rb").read() for name in untouched}
+    for name in untouched:
+        os.chmod(name, 0o600)
+        with open(name, "wb") as file:
+            file.write(b"unreadable")
+        if os.path.exists(crc := os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc")):
+            os.rename(crc, crc + "-kept")
+    second = _news(spark, (0, 2, 2, "Moved"), (9, 1, 2, None), (1, 3, 0, "Late and old"), (60, 1, 2, "New"))
+    touched = store.merge_news_items(spark, second, path)
+    assert sorted(touched) == [dt.date(2023, 1, day) for day in (1, 2, 3)]
+    for name, content in kept.items():
+        with open(name, "wb") as file:
+            file.write(content)
+    want = ingest.clean_news(first.unionByName(second))
+    got = store.read_clean_news(spark, path)
+    assert got.count() == want.count() == 51
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_a_news_merge_that_stops_before_its_index_can_be_repeated(spark, tmp_path):
+    path = str(tmp_path / "news")
+    batches = [_news(spark, (1, 1, 1, "A"), (2, 1, 1, "B")), _news(spark, (1, 5, 2, "A moved")),
+               _news(spark, (1, 7, 3, "A moved again"), (2, 1, 3, "B edited"))]
+    store.merge_news_items(spark, batches[0], path)
+    store.merge_news_items(spark, batches[1], path)
+    os.remove(f"{path}/ids/v=1/_SUCCESS")
+    store.merge_news_items(spark, batches[1], path)
+    store.merge_news_items(spark, batches[2], path)
+    want = ingest.clean_news(batches[0].unionByName(batches[1]).unionByName(batches[2]))
+    assert store.read_clean_news(spark, path).exceptAll(want).isEmpty()
+    assert store.read_clean_news(spark, path).count() == 2
+
+
 def test_state_without_any_delivery_is_an_empty_table(spark, tmp_path):
     nothing = str(tmp_path / "nothing")
     assert store.read_clean_bars(spark, nothing).count() == 0
