@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import calendar as cal
 from panelcast.operators import ingest
+from panelcast.operators import mentions, reach, reaction
 from panelcast.operators import news as nw
-from panelcast.plans.common import CLEAN_NEWS_CTES, UNIVERSE_CTES, WS, news, table, with_ctes
+from panelcast.plans.common import CLEAN_BARS_CTES, CLEAN_NEWS_CTES, UNIVERSE_CTES, WS, bars, news, table, with_ctes
+from panelcast.session import scratch_path
 
 AS_OF = dt.date(2023, 12, 29)
 
@@ -151,3 +153,47 @@ def distinct_headlines(spark, folder, as_of: dt.date = AS_OF, days: int = 7, lim
 DISTINCT_HEADLINES_SQL = with_ctes(*capped_ctes("2023-12-29"), """
 SELECT symbol, headline, CAST(min(seq) AS INTEGER) AS first_seq, count(*) AS copies
 FROM capped GROUP BY symbol, headline""")
+
+
+def headline_mentions(spark, folder):
+    """Every company named by a clean news item's headline, whatever symbol it was fetched for."""
+    return mentions.headline_mentions(news(spark, folder), table(spark, folder, "universe"))
+
+
+HEADLINE_MENTIONS_SQL = with_ctes(CLEAN_NEWS_CTES[0], CLEAN_NEWS_CTES[1], f"""
+named AS (SELECT DISTINCT upper(trim(symbol, {WS})) AS symbol, lower(k) AS keyword
+          FROM (SELECT symbol, unnest(news_keywords) AS k FROM universe) WHERE length(k) > 0)""", """
+SELECT n.news_id, k.symbol, n.symbol AS requested_symbol, n.news_date,
+       list(k.keyword ORDER BY k.keyword) AS keywords
+FROM clean_news n JOIN named k ON contains(lower(n.headline), k.keyword)
+GROUP BY n.news_id, k.symbol, n.symbol, n.news_date""")
+
+
+def news_reaction(spark, folder):
+    """Move of each stock and of the index from the close before a news item to the one after."""
+    return reaction.news_reaction(news(spark, folder), bars(spark, folder), table(spark, folder, "universe"))
+
+
+NEWS_REACTION_SQL = with_ctes(*CLEAN_NEWS_CTES, *CLEAN_BARS_CTES, *UNIVERSE_CTES, """
+closes AS (SELECT symbol, timestamp, close, timestamp + INTERVAL 16 HOUR AS closed_at FROM clean_bars)""", """
+index_bars AS (SELECT timestamp, min(close) AS close FROM clean_bars JOIN index_symbol USING (symbol)
+               GROUP BY timestamp)""", """
+sides AS (
+  SELECT n.news_id, n.symbol, n.published_at, b.timestamp AS before_bar, b.close AS before_close,
+         (SELECT min(timestamp) FROM closes c WHERE c.symbol = n.symbol AND c.closed_at > n.published_at) AS after_bar
+  FROM clean_news n ASOF LEFT JOIN closes b ON b.symbol = n.symbol AND b.closed_at <= n.published_at)""", """
+SELECT s.news_id, s.symbol, s.published_at, s.before_bar, s.after_bar, s.before_close,
+       a.close AS after_close, a.close / s.before_close - 1 AS reaction, j.close / i.close - 1 AS index_reaction
+FROM sides s LEFT JOIN closes a ON a.symbol = s.symbol AND a.timestamp = s.after_bar
+LEFT JOIN index_bars i ON i.timestamp = s.before_bar LEFT JOIN index_bars j ON j.timestamp = s.after_bar""")
+
+
+def headline_reach(spark, folder, start: dt.date = dt.date(2023, 1, 1), end: dt.date = AS_OF):
+    """Items and estimated distinct headlines per symbol between two days, from daily summaries.
+
+    The summaries are stored first, so other ranges need no news: ask
+    ``reach.headline_reach(reach.read_summaries(spark, path), first, last)``.
+    """
+    path = scratch_path(spark, "headline-reach")
+    reach.refresh_summaries(spark, news(spark, folder), path)
+    return reach.headline_reach(reach.read_summaries(spark, path), start, end)

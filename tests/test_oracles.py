@@ -39,6 +39,7 @@ CASES = [
     (news, "collection_summary", ["symbol", "news_date"]),
     (news, "news_daily_counts", ["symbol", "news_date"]),
     (news, "distinct_headlines", ["symbol", "headline"]),
+    (news, "headline_mentions", ["news_id", "symbol"]), (news, "news_reaction", ["news_id"]),
 ]
 
 # Queries whose input cleaning is exercised by the repeated, null and mis-keyed rows.
@@ -46,7 +47,7 @@ ODD_CASES = {"ingest_bars", "bar_quarantine", "bar_restatements", "bar_gaps", "m
              "tail_bars", "panel_with_benchmark", "features_regression",
              "features_classification", "ingest_news", "news_quarantine",
              "news_fetch_outcomes", "headline_matches", "capped_headlines",
-             "news_daily_counts"}
+             "news_daily_counts", "headline_mentions", "news_reaction"}
 
 
 @pytest.mark.parametrize("module,name,key", CASES, ids=[c[1] for c in CASES])
