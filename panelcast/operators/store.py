@@ -28,7 +28,7 @@ from panelcast.sources.versions import on_days, read_days, write_days
 BAR_STATE_COLUMNS = [*ingest.BAR_COLUMNS, "reason", "bar_date"]
 NEWS_STATE_COLUMNS = [*ingest.NEWS_COLUMNS, "reason"]
 SUPERSEDED = "superseded"
-INDEX_COLUMNS = ["news_id", "news_date", "fetched_at", "id_range"]
+INDEX_COLUMNS = ["news_id", "news_date", "fetched_at", "came_from", "id_range"]
 #: News ids in one range of the index.
 RANGE_IDS = 100_000
 
@@ -93,14 +93,27 @@ def read_news_state(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _index_rows(news: DataFrame) -> DataFrame:
-    return news.withColumn("id_range", F.floor(F.col("news_id") / RANGE_IDS)).select(*INDEX_COLUMNS)
+    """Day and fetch of every item's current row, and the day that its last edit moved it from."""
+    return news.select("news_id", "news_date", "fetched_at", F.lit(None).cast("date").alias("came_from"),
+                       F.floor(F.col("news_id") / RANGE_IDS).alias("id_range"))
+
+
+def _updated_index(known: DataFrame, brought: DataFrame) -> DataFrame:
+    """``known`` with the items that ``brought`` adds or replaces."""
+    old, new = known.alias("old"), brought.alias("new")
+    both = old.join(new, F.col("old.news_id").eqNullSafe(F.col("new.news_id")), "full")
+    newer = F.col("old.fetched_at").isNull() | (F.col("new.fetched_at") > F.col("old.fetched_at"))
+    replaced = F.struct("new.news_id", "new.news_date", "new.fetched_at", F.col("old.news_date").alias("came_from"),
+                        "new.id_range")
+    return both.select(F.when(newer, replaced).otherwise(F.struct("old.*")).alias("row")).select("row.*")
 
 
 def merge_news_items(spark: SparkSession, updates: DataFrame, path: str) -> list:
     """Merge fetched items into the news state at ``path``; returns the touched days.
 
     The state is written before its index. If the merge stops in between, the index still names
-    the days that the items came from, so the same merge can be run again.
+    the days that the items came from, so the same merge can be run again. It also returns the
+    same days when it is repeated, for tables that are derived from them.
     """
     upd = news_state(updates)
     brought = _index_rows(upd)
@@ -112,8 +125,9 @@ def merge_news_items(spark: SparkSession, updates: DataFrame, path: str) -> list
         known = _index_rows(state.where(F.coalesce("reason", F.lit("")) != SUPERSEDED))
     else:
         known = index.where(on_days("id_range", ranges)).select(*INDEX_COLUMNS)
-    moved_from = known.join(brought.select("news_id"), "news_id", "left_semi").select("news_date")
-    days = _dates(moved_from.unionByName(brought.select("news_date")), "news_date")
+    met = known.join(brought.select("news_id"), "news_id", "left_semi")
+    moved_from = met.select("came_from").where("came_from IS NOT NULL").unionAll(met.select("news_date"))
+    days = _dates(brought.select("news_date").unionAll(moved_from), "news_date")
     part = state.where(on_days("news_date", days)).select(*NEWS_STATE_COLUMNS)
     part_live = part.where(F.coalesce(F.col("reason"), F.lit("")) != SUPERSEDED)
     marks = part.where(F.col("reason") == SUPERSEDED)
@@ -130,9 +144,7 @@ def merge_news_items(spark: SparkSession, updates: DataFrame, path: str) -> list
                                                    ["news_id", "news_date"], "left_anti")
     merged = current.unionByName(superseded).dropDuplicates(["news_id", "news_date", "reason"])
     write_days(merged, path, "news_date")
-    latest = (known.unionByName(brought).groupBy("news_id", "id_range")
-              .agg(F.max_by("news_date", "fetched_at").alias("news_date"), F.max("fetched_at").alias("fetched_at")))
-    write_days(latest.select(*INDEX_COLUMNS), f"{path}/ids", "id_range")
+    write_days(_updated_index(known, brought), f"{path}/ids", "id_range")
     return days
 
 

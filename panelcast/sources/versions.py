@@ -63,3 +63,14 @@ def on_days(day_col: str, days: list) -> Column:
     """Rows of the given days, among which may be None for rows without a day."""
     known = F.col(day_col).isin([d for d in days if d is not None])
     return known | F.col(day_col).isNull() if None in days else known
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to a log, whose finished versions all count."""
+    df.write.parquet(next_version(df.sparkSession, path))
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows that were added to the log at ``path``; None when there are none yet."""
+    folders = [f"{path}/v={number}" for number in version_numbers(spark, path)]
+    return spark.read.parquet(*folders) if folders else None

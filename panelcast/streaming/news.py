@@ -50,9 +50,11 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 def start_news_stream(spark: SparkSession, source_path: str, news_path: str,
                       checkpoint_path: str, counts_path: str | None = None,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                      source_format: str = "parquet"):
+                      source_format: str = "parquet", on_batch=None):
     """Merge fetched items under ``source_path`` into ``news_path`` (and keep counts).
 
+    ``on_batch(touched_days)`` runs after each merge, for tables derived from the news.
+
     ``source_format`` is ``"parquet"`` for landed ``news_items`` files or ``"json"`` for
     raw API responses (see ``sources.news_json``).
     """
@@ -67,6 +69,8 @@ def start_news_stream(spark: SparkSession, source_path: str, news_path: str,
         days = store.merge_news_items(spark, batch, news_path)
         if counts_path is not None:
             refresh_counts(spark, news_path, counts_path, days)
+        if on_batch is not None:
+            on_batch(days)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
