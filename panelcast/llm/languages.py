@@ -8,13 +8,15 @@ A text takes the language of the centroid with the largest cosine.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.scratch import bounded_piece, stored
 from panelcast.llm.words import LOWER, text_buffer
 
 BUCKETS = 4096
@@ -50,31 +52,50 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def train_languages(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, clusters: int = 3
+    docs: DataFrame,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    per_language: int = 400,
+    clusters: int = 3,
+    piece_chars: int = 1 << 15,
 ) -> LanguageModel:
-    """Fit centroids on at most ``per_language`` texts of each language, of up to 64 KB each.
+    """Fit centroids on at most ``per_language`` different texts of every language.
 
-    The sample is the same on every run. Rows with a NULL language or no text are left out, as
-    are languages past the first 500 by name. Without any row the model knows no language.
+    A text longer than ``piece_chars`` is learned from in part. The sample is the same on every
+    run. Each language is clustered in a task of its own; only centroids reach the driver. Rows
+    with a NULL language or no text are left out. Without any row the model knows no language.
     """
     lang, text = F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
-    usable = docs.select(lang, text).where(F.col("lang").isNotNull() & F.octet_length("text").between(1, 1 << 16))
-    names = [r[0] for r in usable.select("lang").distinct().orderBy("lang").limit(500).collect()]
-    vectors, owners = [], []
-    for name in names:
-        rows = usable.where(F.col("lang") == name).orderBy(F.xxhash64("text"), "text").limit(per_language)
-        vectors.append(trigram_counts(*text_buffer(rows.select("text").toArrow()["text"])))
-        owners.append(name)
-    if not vectors:
-        return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.ones(BUCKETS, np.float32))
-    seen = sum((x > 0).sum(axis=0) for x in vectors)
-    idf = np.log((1 + sum(map(len, vectors))) / (1 + seen)).astype(np.float32) + np.float32(0.1)
-    languages, centroids = [], []
-    for name, counts in zip(owners, vectors):
-        own = _clusters(_unit(np.log1p(counts) * idf), clusters)
-        centroids.append(own)
-        languages += [name] * len(own)
-    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), idf)
+    usable = docs.select(lang, text).where("lang IS NOT NULL AND text != ''").withColumn("hash", F.xxhash64("text"))
+    # Hashes are ranked first, so that only the texts of the sample leave their partition.
+    in_language = Window.partitionBy("lang").orderBy("hash")
+    picked = usable.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(in_language))
+    picked = picked.where(F.col("rank") <= per_language).drop("rank")
+    pieces = usable.join(picked, ["lang", "hash"]).groupBy("lang", "hash")
+    sample = stored(pieces.agg(F.first(bounded_piece(F.col("text"), piece_chars)).alias("text")), "language-sample")
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(BUCKETS + 1, np.int64)
+        for batch in batches:
+            for low in range(0, batch.num_rows, _ROWS):
+                seen[:-1] += (trigram_counts(*text_buffer(batch.column(0).slice(low, _ROWS))) > 0).sum(axis=0)
+            seen[-1] += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS + 1)), pa.array(seen)], ["bucket", "n"])
+
+    totals = sample.select("text").mapInArrow(count_texts, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n"))
+    seen = np.zeros(BUCKETS + 1)
+    for bucket, n in totals.collect():
+        seen[bucket] = n
+    idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32) + np.float32(0.1)
+
+    def centres(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("hash")
+        own = _clusters(_unit(np.log1p(trigram_counts(*text_buffer(texts["text"]))) * idf), clusters)
+        return pa.table({"lang": texts["lang"][: len(own)], "centre": [row.astype(np.float32).tobytes() for row in own]})
+
+    found = sorted(sample.groupBy("lang").applyInArrow(centres, "lang string, centre binary").collect())
+    centroids = np.frombuffer(b"".join(row.centre for row in found), np.float32).reshape(-1, BUCKETS)
+    return LanguageModel([row.lang for row in found], centroids, idf)
 
 
 def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -87,12 +108,13 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_cosine: float = 0.0
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_cosine: float = 0.08
 ) -> DataFrame:
     """Add lang_pred and score, the cosine to the nearest centroid between 0 and 1.
 
     A NULL text, one without a letter, and one farther from every centroid than ``min_cosine``
-    get ``und``; without a letter the score is 0. Columns of these names are replaced.
+    get ``und``; without a letter the score is 0. By default texts are rejected that share next to
+    no trigrams with any language learned. Columns of these names are replaced.
     """
 
     @F.arrow_udf("struct<lang:string,score:double>")

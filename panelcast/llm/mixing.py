@@ -7,11 +7,15 @@ leaf then gives documents in a seeded order, over several epochs where it may re
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.scratch import stored
+
 #: Slices of each leaf's seeded order; only the slice that the budget ends in is sorted.
 SLICES = 4096
 
@@ -25,10 +29,24 @@ def leaf_budgets(
     among its siblings; others weigh 1. A leaf gives at most ``epochs`` times its tokens. The
     budgets add up to ``tokens``, or to all that the branches with a weight over 0 can give.
     """
-    table = leaves.withColumn("capacity_0", F.lit(float("inf"))).withColumn("budget", F.lit(float(tokens)))
-    for depth in range(1, len(levels) + 1):
-        table = _share(table, levels[:depth], weights, epochs)
-    return table.drop("capacity_0")
+    paths = [levels[:depth] for depth in range(1, len(levels) + 1)]
+    # What lies below a branch of weight 0 adds nothing to the capacity of the branches above it.
+    gives = functools.reduce(and_, [_weight(path, weights) > 0 for path in paths])
+    table = leaves.withColumn("gives", F.when(gives, F.col("tokens")).otherwise(0))
+    table = table.withColumn("budget", F.lit(float(tokens)))
+    for path in paths:
+        table = _share(table, path, weights, epochs)
+    return table.drop("gives")
+
+
+def _weight(path: Sequence[str], weights: Mapping[tuple[str, ...], float]) -> Column:
+    """Weight of the branch at the end of ``path`` among its siblings."""
+    weight = F.lit(1.0)
+    for branch, value in weights.items():
+        if len(branch) == len(path):
+            same = [F.col(column).eqNullSafe(F.lit(name)) for column, name in zip(path, branch)]
+            weight = F.when(functools.reduce(and_, same), F.lit(float(value))).otherwise(weight)
+    return weight
 
 
 def _share(table: DataFrame, path: Sequence[str], weights: Mapping[tuple[str, ...], float], epochs: int) -> DataFrame:
@@ -38,17 +56,10 @@ def _share(table: DataFrame, path: Sequence[str], weights: Mapping[tuple[str, ..
     its share of what is left it is full, and the others divide the rest by weight.
     """
     inputs = table.columns
-    weight = F.lit(1.0)
-    for branch, value in weights.items():
-        if len(branch) == len(path):
-            same = F.lit(True)
-            for column, name in zip(path, branch):
-                same = same & F.col(column).eqNullSafe(F.lit(name))
-            weight = F.when(same, F.lit(float(value))).otherwise(weight)
     branches = (
         table.groupBy(*path)
-        .agg((F.sum("tokens") * epochs).cast("double").alias("capacity"), F.first("budget").alias("above"))
-        .withColumn("weight", weight)
+        .agg((F.sum("gives") * epochs).cast("double").alias("capacity"), F.first("budget").alias("above"))
+        .withColumn("weight", _weight(path, weights))
         .where("weight > 0 and capacity > 0")
     )
     family = Window.partitionBy(*(path[:-1] or [F.lit(0)]))
@@ -93,9 +104,11 @@ def mix_sources(
         *(column.cast("string").alias(name) for name, column in zip(names, levels.values())),
         order.alias("place"),
         F.pmod(order, F.lit(SLICES)).alias("slice"),
-        F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).alias("n"),
-    )
-    slices = own.groupBy(*names, "slice").agg(F.sum("n").alias("n")).where("n > 0")
+        F.col(text_col).alias("text"),
+    ).where(F.rlike("text", F.lit(r"\S")))
+    # Words are counted once; all budgets follow from a few numbers per leaf.
+    counts = own.groupBy(*names, "slice").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n"))
+    slices = stored(counts, "mix-slices")
     leaves = slices.groupBy(*names).agg(F.sum("n").alias("tokens"))
     total = tokens if tokens is not None else leaves.agg(F.sum("tokens")).first()[0] or 0
     budgets = leaf_budgets(leaves, names, weights, total, epochs)
@@ -128,11 +141,12 @@ def _same(names: Sequence[str]) -> Column:
 
 
 def _chosen(own: DataFrame, ends: DataFrame, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    joined = own.where("n > 0").join(ends, _same(names))
+    joined = own.join(ends, _same(names))
     epochs = F.col("whole") + F.when(F.col("slice") < F.col("end"), 1).otherwise(0)
     early = joined.where(epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), epochs.cast("int"))))
     running = Window.partitionBy(*names).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    late = joined.where("slice = end").withColumn("sum", F.sum("n").over(running)).where(F.col("sum") <= F.col("left"))
+    late = joined.where("slice = end").withColumn("n", F.regexp_count("text", F.lit(r"\S+")))
+    late = late.withColumn("sum", F.sum("n").over(running)).where(F.col("sum") <= F.col("left"))
     late = late.withColumn("epoch", (F.col("whole") + 1).cast("int"))
     fields = [F.col("doc").getField(c).alias(c) for c in columns if c != "epoch"]
     return early.select(*fields, "epoch").unionAll(late.select(*fields, "epoch"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.scratch import bounded_piece
 from panelcast.llm.words import text_buffer
 
 CHUNK, STEP = 512, 448
@@ -94,17 +95,21 @@ def train_quality(
     sample: int = 2000,
     epochs: int = 10,
     seed: int = 11,
+    piece_chars: int = 1 << 15,
 ) -> QualityModel:
-    """Fit the network on at most ``sample`` labelled texts of up to 32 KB each.
+    """Fit the network on at most ``sample`` labelled texts.
 
     Half of the sample at most comes from each label, so a rare label is still learned; the
-    loss weighs both alike. A short piece of every text is learned from as well. The sample and the fit are the same on every run. Rows without a
-    label or text are left out; with one label only, or none, every text scores the same.
+    loss weighs both alike. A text longer than ``piece_chars`` is learned from in part, and a
+    short piece of every text is learned from as well. The sample and the fit are the same on
+    every run. Rows without a label or text are left out; with one label only, or none, every
+    text scores the same.
     """
     text, label = F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")
-    usable = labelled.select(text, label).where(F.octet_length("text").between(1, 1 << 15))
+    usable = labelled.select(text, label).where("text != ''").withColumn("hash", F.xxhash64("text"))
+    pieces = usable.select(bounded_piece(F.col("text"), piece_chars).alias("text"), "label", "hash")
     tables = [
-        usable.where(F.col("label") == k).orderBy(F.xxhash64("text"), "text").limit(sample // 2).toArrow()
+        pieces.where(F.col("label") == k).orderBy("hash", "text").limit(sample // 2).drop("hash").toArrow()
         for k in (0, 1)
     ]
     rng = np.random.default_rng(seed)

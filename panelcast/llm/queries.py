@@ -175,7 +175,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document by its text alone, learned outside the held-out fold."""
     docs = read(spark, folder, "documents")
     model = languages.train_languages(docs.where(fold("doc_id", 3) != 1))
-    found = languages.identify_languages(docs.select("doc_id", "text"), model)
+    # Every text with a letter gets a language, however far it is from all that are known.
+    found = languages.identify_languages(docs.select("doc_id", "text"), model, min_cosine=0.0)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
 
 
