@@ -116,7 +116,8 @@ def mix_sources(
     budgets = budgets.withColumn("budget", F.floor(F.col("budget") + F.lit(0.01)))
     rest = F.col("budget") % F.col("tokens")
     budgets = budgets.withColumn("rest", rest).withColumn("whole", F.floor((F.col("budget") - rest) / F.col("tokens")))
-    ends = _last_slices(slices, budgets, names)
+    # A row per leaf. Once written, its size is known and the documents need not be shuffled to it.
+    ends = stored(_last_slices(slices, budgets, names), "mix-ends")
     return _chosen(own, ends, names, docs.columns)
 
 
