@@ -70,7 +70,7 @@ def train_languages(
     # Hashes are ranked first, so that only the texts of the sample leave their partition.
     in_language = Window.partitionBy("lang").orderBy("hash")
     picked = usable.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(in_language))
-    picked = picked.where(F.col("rank") <= per_language).drop("rank")
+    picked = stored(picked.where(F.col("rank") <= per_language).drop("rank"), "language-hashes")
     pieces = usable.join(picked, ["lang", "hash"]).groupBy("lang", "hash")
     sample = stored(pieces.agg(F.first(bounded_piece(F.col("text"), piece_chars)).alias("text")), "language-sample")
 
