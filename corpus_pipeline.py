@@ -2,12 +2,15 @@
 
 Low-quality texts go first, then repeated runs of lines, near duplicates and documents that
 hold benchmark passages; what is left is mixed to target weights. Every stage works on all
-documents that its predecessor kept.
+documents that its predecessor kept. Rows with a NULL text have no words: they count as empty texts,
+which the mix leaves out. An empty table stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import queries
@@ -63,3 +66,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def stage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and words that reach each stage and that it removes, by language and source.
+
+    A stage is listed for every pair of these in the documents, also where it removes nothing.
+    Words cut from a document that stays count as removed; further epochs of a document do not
+    count.
+    """
+    docs = queries.read(spark, sf_dir, "documents")
+    volumes = [_volume(docs, 0)]
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = stored(stage(spark, docs, sf_dir), name)
+        volumes.append(_volume(docs.where("epoch = 1") if "epoch" in docs.columns else docs, number))
+
+    def after(column: str, number: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("after") == number, F.col(column))), F.lit(0))
+
+    steps = range(len(volumes))
+    totals = reduce(DataFrame.unionAll, volumes).groupBy("lang", "source").agg(
+        F.array(*[F.struct(after("documents", k).alias("documents"), after("words", k).alias("words")) for k in steps]).alias("left")
+    )
+    rows = [
+        F.struct(
+            F.lit(number).alias("stage_no"),
+            F.lit(name).alias("stage"),
+            F.col("left")[number - 1]["documents"].alias("documents_in"),
+            F.col("left")[number - 1]["words"].alias("words_in"),
+            (F.col("left")[number - 1]["documents"] - F.col("left")[number]["documents"]).alias("documents_removed"),
+            (F.col("left")[number - 1]["words"] - F.col("left")[number]["words"]).alias("words_removed"),
+        )
+        for number, (name, _) in enumerate(STAGES, 1)
+    ]
+    report = totals.select("lang", "source", F.inline(F.array(*rows)))
+    return report.select(
+        "stage_no", "stage", "lang", "source", "documents_in", "words_in", "documents_removed", "words_removed"
+    )
+
+
+def _volume(docs: DataFrame, after: int) -> DataFrame:
+    """Documents and words by language and source; ``after`` is the number of the last stage."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"(?U)\S+")), F.lit(0))
+    return docs.groupBy("lang", "source").agg(
+        F.lit(after).alias("after"), F.count("*").alias("documents"), F.sum(words).alias("words")
+    )
