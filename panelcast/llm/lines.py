@@ -3,8 +3,9 @@
 Lines are hashed, and of every window of consecutive lines the smallest hash is its fingerprint
 (winnowing): two texts that share a window share its fingerprint. Only lines that are the
 fingerprint of a window are kept, by position. A fingerprint that occurs only once rules out
-every window around it. Around the others the windows are compared as a whole, which extends
-the match line by line in both directions.
+every window around it. Around the others the windows are grouped by a hash of their content, so
+the work grows with the repeated lines and not with the pairs among them. A longer repeated run
+is the union of its windows.
 """
 
 from __future__ import annotations

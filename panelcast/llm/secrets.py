@@ -10,7 +10,6 @@ import re
 import zlib
 from functools import lru_cache
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +58,10 @@ _RULES = {
 
 
 @lru_cache(maxsize=1)
-def _automaton() -> ahocorasick.Automaton:
+def _automaton():
+    """The keywords as an automaton; only tasks that search for secrets need its package."""
+    import ahocorasick
+
     automaton = ahocorasick.Automaton()
     for word, kind in _KEYWORDS.items():
         automaton.add_word(word, (kind, len(word)))
@@ -87,7 +89,11 @@ def secret_spans(text: str | None) -> list[dict]:
             if holds(match):
                 found.append((kind, start, match.end()))
     if found and not text.isascii():
-        found = [(k, len(raw[:a].decode("utf-8", "ignore")), len(raw[:b].decode("utf-8", "ignore"))) for k, a, b in found]
+        place, before, n = {}, 0, 0
+        for cut in sorted({cut for _, *span in found for cut in span}):
+            n += len(raw[before:cut].decode("utf-8"))
+            place[cut], before = n, cut
+        found = [(kind, place[start], place[end]) for kind, start, end in found]
     return [
         {"kind": kind, "start": start, "end": end}
         for kind, start, end in sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
