@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.words import run_starts
 
 PART_BYTES = 8 << 20
-#: Slots of one merging task, as a power of two; its counters take 4 bytes each.
-RANGE_BITS = 24
+#: Slots of one merging task, as a power of two; its counters take a byte each.
+RANGE_BITS = 26
 SLOTS_PER_TOKEN = 16
 _SPARSE = "part bigint, slots int, fill binary, low binary, seen binary"
 
@@ -57,22 +57,13 @@ def estimate_counts(parts: Parts, tokens: Callable[[pa.Table], np.ndarray]) -> D
     bits = parts.slot_bits
 
     def count(rows: pa.Table) -> pa.Table:
-        slots = np.sort(tokens(rows) >> np.uint64(64 - bits))
-        first = run_starts(slots)
-        slots, seen = slots[first], np.diff(first, append=len(slots))
-        part = rows["part"][0].as_py()
-        cuts = np.searchsorted(slots, np.arange(0, (1 << bits) + 1, 1 << RANGE_BITS, dtype=np.uint64))
-        return _sparse(
-            (part, k, slots[a:b] & np.uint64((1 << RANGE_BITS) - 1), seen[a:b])
-            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
-            if a < b
-        )
+        return part_sketch(rows["part"][0].as_py(), tokens(rows), bits)
 
     def merge(sketches: pa.Table) -> pa.Table:
-        totals = np.zeros(1 << RANGE_BITS, dtype=np.uint32)
+        totals = np.zeros(1 << RANGE_BITS, dtype=np.uint8)
         rows = [_unpack(row) for row in sketches.to_pylist()]
         for _, _, slots, seen in rows:
-            totals[slots] += seen
+            totals[slots] = np.minimum(totals[slots].astype(np.uint16) + seen, 255)
         return _sparse((p, k, s[totals[s] > 1], totals[s[totals[s] > 1]]) for p, k, s, _ in rows)
 
     return (
@@ -83,6 +74,19 @@ def estimate_counts(parts: Parts, tokens: Callable[[pa.Table], np.ndarray]) -> D
     )
 
 
+def part_sketch(part: int, hashes: np.ndarray, slot_bits: int) -> pa.Table:
+    """Counts of a part's own tokens by slot, one row for each range of slots that they hit."""
+    slots = np.sort(hashes >> np.uint64(64 - slot_bits))
+    first = run_starts(slots)
+    slots, seen = slots[first], np.diff(first, append=len(slots))
+    ranges = slots >> np.uint64(RANGE_BITS)
+    cuts = np.append(run_starts(ranges), len(slots))
+    return _sparse(
+        (part, int(ranges[a]), slots[a:b] & np.uint64((1 << RANGE_BITS) - 1), seen[a:b])
+        for a, b in zip(cuts[:-1], cuts[1:])
+    )
+
+
 class Estimates:
     """Looks up token hashes of a part in the merged counts it got back."""
 
@@ -107,11 +111,20 @@ class Estimates:
 
 
 def _sparse(rows) -> pa.Table:
-    """Rows of sorted slots: how many lie in each run of 65,536, their low 16 bits, and counts."""
+    """Rows of sorted slots: how many lie in each run of 65,536, their low 16 bits, and counts.
+
+    A row of few slots has them as they are, in 4 bytes each, so that a part's rows stay small
+    when a large corpus spreads its tokens over many ranges.
+    """
     columns: list[list] = [[], [], [], [], []]
     for part, k, slots, seen in rows:
-        fill = np.bincount((slots >> np.uint64(16)).astype(np.int64), minlength=1 << (RANGE_BITS - 16))
-        packed = (fill.astype(np.uint32), slots.astype(np.uint16), np.minimum(seen, 255).astype(np.uint8))
+        n_runs = 1 << (RANGE_BITS - 16)
+        if 2 * len(slots) < 4 * n_runs:
+            places = np.zeros(0, np.uint32), slots.astype(np.uint32)
+        else:
+            fill = np.bincount((slots >> np.uint64(16)).astype(np.int64), minlength=n_runs)
+            places = fill.astype(np.uint32), slots.astype(np.uint16)
+        packed = (*places, np.minimum(seen, 255).astype(np.uint8))
         for column, value in zip(columns, (part, k, *(x.tobytes() for x in packed))):
             column.append(value)
     kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
@@ -120,6 +133,9 @@ def _sparse(rows) -> pa.Table:
 
 
 def _unpack(row: dict) -> tuple[int, int, np.ndarray, np.ndarray]:
+    seen = np.frombuffer(row["seen"], np.uint8)
+    if not row["fill"]:
+        return row["part"], row["slots"], np.frombuffer(row["low"], np.uint32), seen
     fill = np.frombuffer(row["fill"], np.uint32)
     high = np.repeat(np.arange(len(fill), dtype=np.uint32) << np.uint32(16), fill)
-    return row["part"], row["slots"], high | np.frombuffer(row["low"], np.uint16), np.frombuffer(row["seen"], np.uint8)
+    return row["part"], row["slots"], high | np.frombuffer(row["low"], np.uint16), seen
