@@ -209,7 +209,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(size // RANGE_BYTES) + 1
-    cuts = rows.agg(F.percentile_approx("id", [k / n for k in range(1, n)] or [0.5], 100 * n)).first()[0] or []
+    cuts = rows.agg(F.percentile_approx("id", [k / n for k in range(1, n)] or [0.5], 10 * n)).first()[0] or []
     bounds = np.unique(np.array(cuts if n > 1 else [], dtype=np.int64))
 
     def place(ids: pa.Array) -> pa.Array:
@@ -219,9 +219,10 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = rows.withColumn("range", F.arrow_udf(place, "int")(F.col("id").cast("bigint")))
     order = [F.col("guest"), F.col("id").asc_nulls_first(), F.col("text")]
     firsts = placed.groupBy("range").agg(F.min(F.struct(F.col("id").isNotNull().alias("known"), "id", "text")).alias("row"))
-    before = F.lag("range").over(Window.orderBy("range"))
-    last = F.max("range").over(Window.partitionBy())
-    guests = firsts.select(F.coalesce(before, last).alias("range"), "row.id", "row.text", F.lit(True).alias("guest"))
+    # Only the numbers of the ranges come together in one task, never their texts.
+    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(Window.partitionBy()))
+    hosts = placed.select("range").distinct().select("range", before.alias("host"))
+    guests = firsts.join(hosts, "range").select(F.col("host").alias("range"), "row.id", "row.text", F.lit(True).alias("guest"))
     both = placed.select("range", "id", "text", F.lit(False).alias("guest")).unionByName(guests)
     following = F.lead("text").over(Window.partitionBy("range").orderBy(*order))
     return both.withColumn("next_text", following).where(~F.col("guest")).select(
