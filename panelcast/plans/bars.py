@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import gaps, ingest, panel, universe as uni, windows
+from panelcast.operators import gaps, ingest, panel, peers, universe as uni, windows
 from panelcast.operators.quantiles import return_quantiles
 from panelcast.plans.common import CLEAN_BARS_CTES, UNIVERSE_CTES, WS, bars, table, with_ctes
 
@@ -335,3 +335,23 @@ missing AS (
 SELECT symbol, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
        count(*) FILTER (WHERE rejected) AS rejected_days
 FROM missing GROUP BY symbol, run""")
+
+
+def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stocks whose daily returns move most closely with each stock's."""
+    return peers.correlated_peers(bars(spark, folder), table(spark, folder, "universe"))
+
+
+CORRELATED_PEERS_SQL = with_ctes(*CLEAN_BARS_CTES, *UNIVERSE_CTES, """
+days AS (SELECT DISTINCT timestamp FROM clean_bars SEMI JOIN index_symbol USING (symbol)
+         WHERE timestamp < TIMESTAMP '2023-12-30' ORDER BY timestamp DESC LIMIT 250)""", """
+returns AS (SELECT symbol, timestamp, close / nullif(lag(close) OVER w, 0) - 1 AS r
+            FROM clean_bars WINDOW w AS (PARTITION BY symbol ORDER BY timestamp))""", """
+stock_returns AS (SELECT * FROM returns SEMI JOIN days USING (timestamp) SEMI JOIN stock_symbol USING (symbol)
+                  WHERE r IS NOT NULL AND symbol NOT IN (SELECT symbol FROM index_symbol))""", """
+pairs AS (SELECT a.symbol, b.symbol AS peer, round(corr(a.r, b.r), 12) AS correlation
+          FROM stock_returns a JOIN stock_returns b ON a.timestamp = b.timestamp AND a.symbol <> b.symbol
+          GROUP BY ALL HAVING count(*) >= 200 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))""", """
+SELECT symbol, peer, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS INT) AS rank,
+       correlation
+FROM pairs QUALIFY rank <= 10""")

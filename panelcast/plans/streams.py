@@ -10,6 +10,7 @@ from panelcast.session import scratch_path
 from panelcast.streaming import bars as sb
 from panelcast.streaming import bursts as sbu
 from panelcast.streaming import ewm_state as se
+from panelcast.streaming import features as sf
 from panelcast.streaming import missing_bars as sm
 from panelcast.streaming import news as sn
 
@@ -52,6 +53,13 @@ def stream_ewm_state(spark: SparkSession, folder: str) -> DataFrame:
                              f"{base}/ewm", f"{base}/_checkpoint")
 
 
+def stream_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression feature table kept current from the streamed bar deliveries."""
+    base = scratch_path(spark, "stream-features")
+    return sf.run_feature_stream(spark, landed_files(folder, "daily_bars"), table(spark, folder, "universe"),
+                                 f"{base}/bars", f"{base}/features", f"{base}/_checkpoint")
+
+
 def stream_missing_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Listed stocks without a valid bar by 06:00 after a trading day, each reported once."""
     base = scratch_path(spark, "stream-missing-bars")

@@ -19,7 +19,7 @@ CASES = [
     (bars, "rolling_std", BAR_KEY), (bars, "rolling_range", BAR_KEY),
     (bars, "rolling_skew", BAR_KEY), (bars, "rolling_corr_market", BAR_KEY),
     (bars, "rolling_beta", BAR_KEY), (bars, "ewm_mean", BAR_KEY),
-    (bars, "bar_gaps", ["symbol", "first_day"]),
+    (bars, "bar_gaps", ["symbol", "first_day"]), (bars, "correlated_peers", ["symbol", "peer"]),
     (features, "feat_lags", BAR_KEY), (features, "feat_returns", BAR_KEY),
     (features, "feat_rolling", BAR_KEY), (features, "feat_ratios", BAR_KEY),
     (features, "feat_macd", BAR_KEY), (features, "feat_rsi", BAR_KEY),
@@ -43,7 +43,7 @@ CASES = [
 ]
 
 # Queries whose input cleaning is exercised by the repeated, null and mis-keyed rows.
-ODD_CASES = {"ingest_bars", "bar_quarantine", "bar_restatements", "bar_gaps", "missing_symbols",
+ODD_CASES = {"ingest_bars", "bar_quarantine", "bar_restatements", "bar_gaps", "missing_symbols", "correlated_peers",
              "tail_bars", "panel_with_benchmark", "features_regression",
              "features_classification", "ingest_news", "news_quarantine",
              "news_fetch_outcomes", "headline_matches", "capped_headlines",
