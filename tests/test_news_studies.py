@@ -87,3 +87,20 @@ def test_changed_days_replace_their_summaries(spark, tmp_path):
     reach.refresh_summaries(spark, before.where("symbol != 'BBB'"), path, days=[day.date()])
     got = reach.headline_reach(reach.read_summaries(spark, path), day.date(), dt.date(2023, 2, 1))
     assert [tuple(r) for r in got.collect()] == [("AAA", 2, 2)]
+
+
+def test_mentions_do_not_deal_out_text_positions(spark):
+    # Made-up headline and company for the test.
+    news = spark.createDataFrame([(1, "AAA", dt.date(2023, 5, 4), "Acme and Beta merge")],
+                                 "news_id bigint, symbol string, news_date date, headline string")
+    universe = spark.createDataFrame([("BBB", False, ["beta"], ["regression"], "Retail")],
+                                     "symbol string, is_index boolean, news_keywords array<string>, "
+                                     "watch_lists array<string>, sector string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = mentions.headline_mentions(news, universe)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [(r.symbol, r.keywords) for r in found.collect()] == [("BBB", ["beta"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
