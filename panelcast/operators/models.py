@@ -3,10 +3,12 @@
 Panel models are fitted once on every symbol's training rows; MLlib distributes the
 fit, so the cost grows with rows, not with a loop over symbols. The training table is
 materialised once (reliable checkpoint in the shared checkpoint folder) before the fit,
-because tree learners pass over their input several times. Tree fits cache each row's
+because tree learners pass over their input several times. Forest fits cache each row's
 node id between levels (``cacheNodeIds``) instead of shipping the growing trees to every
 task, and let a task aggregate split statistics for more nodes per pass
 (``max_memory_mb``); neither changes the fitted trees, only how many passes they take.
+Each partition sends these statistics over the network, so ``dealt_for_fit`` keeps a fit to as
+many partitions as it can use.
 
 ``train_per_symbol`` keeps the one-model-per-symbol shape with ``applyInPandas``: each
 group holds one symbol's training and test rows only (at most ``days + 1`` rows), so no
@@ -15,6 +17,7 @@ task ever receives an unbounded group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -32,6 +35,8 @@ from panelcast.session import checkpoint_root
 VECTOR = "features_vec"
 # Per-task memory for split statistics of the nodes grown in one pass over the rows.
 TREE_MEMORY_MB = 512
+# Training rows of a partition: fewer do not pay for a task, more do not fit its memory.
+FEWEST_ROWS, MOST_ROWS = 25_000, 2_000_000
 
 
 def _all_set(cols) -> F.Column:
@@ -47,12 +52,17 @@ def model_rows(scaled: DataFrame, features=FEATURES) -> tuple[DataFrame, DataFra
     The rows are stored once, without the single feature columns, for every pass of a fit and
     for the predictions.
     """
+    rows = materialize(vector_rows(scaled, features))
+    return rows.where("split = 'train'"), rows.where("split = 'test'")
+
+
+def vector_rows(scaled: DataFrame, features=FEATURES) -> DataFrame:
+    """Training rows with a target and test rows, both with every feature set, as vectors."""
     usable = scaled.where(_all_set(features) & (
         (F.col("split") == "test") | ((F.col("split") == "train") & F.col("target").isNotNull())))
     assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
     kept = [c for c in scaled.columns if c in ("symbol", "timestamp", "split", "target", "weight")]
-    rows = materialize(assembler.transform(usable).select(*kept, VECTOR))
-    return rows.where("split = 'train'"), rows.where("split = 'test'")
+    return assembler.transform(usable).select(*kept, VECTOR)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -61,20 +71,34 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fit(estimator, train: DataFrame):
+def dealt_for_fit(train: DataFrame, at_once: int = 1) -> DataFrame:
+    """Stored training rows in as many partitions as one of ``at_once`` fits can use.
+
+    In each pass every partition sends statistics of all nodes or coefficients, however few rows
+    it holds. With a partition per free core this traffic stops growing with the rows.
+    """
+    rows = train.count()
+    cores = max(1, train.sparkSession.sparkContext.defaultParallelism // at_once)
+    wanted = max(min(cores, math.ceil(rows / FEWEST_ROWS)), math.ceil(rows / MOST_ROWS), 1)
+    found = train.rdd.getNumPartitions()
+    return train if found == wanted else train.coalesce(wanted) if found > wanted else train.repartition(wanted)
+
+
+def _fit(estimator, train: DataFrame, at_once: int = 1):
     """The fitted model; None when there is no training row at all (every symbol too
     short), which the predict helpers turn into empty results."""
-    return None if train.isEmpty() else estimator.fit(train)
+    return None if train.isEmpty() else estimator.fit(dealt_for_fit(train, at_once))
 
 
 def fit_rf_regressor(train: DataFrame, max_depth: int = 10, num_trees: int = 100,
-                     seed: int = 42, max_memory_mb: int = TREE_MEMORY_MB):
-    """Random forest regressor: every feature considered at each split, seeded."""
+                     seed: int = 42, max_memory_mb: int = TREE_MEMORY_MB, at_once: int = 1):
+    """Random forest regressor: every feature considered at each split, seeded. ``at_once`` is
+    the number of fits that share the cluster."""
     rf = RandomForestRegressor(featuresCol=VECTOR, labelCol="target", numTrees=num_trees,
                                featureSubsetStrategy="all", maxDepth=max_depth, seed=seed,
                                minInstancesPerNode=1, cacheNodeIds=True,
                                maxMemoryInMB=max_memory_mb)
-    return _fit(rf, train)
+    return _fit(rf, train, at_once)
 
 
 def fit_gbt_regressor(train: DataFrame, rounds: int = 100, max_depth: int = 6,
@@ -84,7 +108,7 @@ def fit_gbt_regressor(train: DataFrame, rounds: int = 100, max_depth: int = 6,
     gbt = GBTRegressor(featuresCol=VECTOR, labelCol="target", maxIter=rounds,
                        maxDepth=max_depth, stepSize=learning_rate, lossType="squared",
                        seed=seed, subsamplingRate=1.0, featureSubsetStrategy="all",
-                       cacheNodeIds=True, maxMemoryInMB=max_memory_mb)
+                       maxMemoryInMB=max_memory_mb)
     return _fit(gbt, train)
 
 

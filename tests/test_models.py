@@ -187,3 +187,16 @@ def test_fits_without_training_rows_or_with_one_class(spark):
     pred = mdl.predict_classes(model, test).toPandas()
     assert len(pred) == 20
     assert (pred["probability"] == 0.0).all() and (pred["predicted"] == 0).all()
+
+
+def test_fit_uses_no_more_partitions_than_it_needs(spark, monkeypatch):
+    rows = spark.range(1000).repartition(40)
+    assert mdl.dealt_for_fit(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(mdl, "FEWEST_ROWS", 10)
+    cores = spark.sparkContext.defaultParallelism
+    assert mdl.dealt_for_fit(rows).rdd.getNumPartitions() == cores
+    assert mdl.dealt_for_fit(rows.coalesce(1)).rdd.getNumPartitions() == cores
+    assert mdl.dealt_for_fit(rows, at_once=cores).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(mdl, "MOST_ROWS", 50)
+    assert mdl.dealt_for_fit(rows).rdd.getNumPartitions() == 20
+    assert mdl.dealt_for_fit(rows).count() == 1000
