@@ -37,13 +37,19 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
     copies = near_duplicate_components(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, copies, "copies")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten-word passage with a benchmark item."""
     found = find_benchmark_text(docs, queries.read(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where("n_hit > 0").select("doc_id"), "contaminated")
+
+
+def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Documents whose id is not in ``ids``. These are stored first: knowing their size, Spark sends
+    a short list to the documents instead of moving every text to meet it."""
+    return docs.join(stored(ids, name), "doc_id", "left_anti").select(docs.columns)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +84,9 @@ def stage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read(spark, sf_dir, "documents")
     volumes = [_volume(docs, 0)]
     for number, (name, stage) in enumerate(STAGES, 1):
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stage(spark, docs, sf_dir)
+        if number < len(STAGES):  # nothing but the count reads what the last stage leaves
+            docs = stored(docs, name)
         volumes.append(_volume(docs.where("epoch = 1") if "epoch" in docs.columns else docs, number))
 
     def after(column: str, number: int) -> Column:

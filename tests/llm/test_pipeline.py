@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.llm.scratch import stored
@@ -75,3 +76,11 @@ def test_report_follows_the_stages(spark, corpus):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     _write(tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_stay_in_place_when_few_documents_go(spark):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    gone = docs.repartition(3).groupBy("doc_id").count().where("doc_id % 10 = 0").select("doc_id")
+    kept = corpus_pipeline._without(docs, gone, "gone")
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 90
