@@ -200,3 +200,24 @@ def test_fit_uses_no_more_partitions_than_it_needs(spark, monkeypatch):
     monkeypatch.setattr(mdl, "MOST_ROWS", 50)
     assert mdl.dealt_for_fit(rows).rdd.getNumPartitions() == 20
     assert mdl.dealt_for_fit(rows).count() == 1000
+
+
+def test_forest_moves_no_more_as_cores_are_added():
+    few, many = mdl.forest_shares(300_000, 100, 4), mdl.forest_shares(300_000, 100, 12)
+    assert few == (1, [25] * 4)
+    assert many[0] == 1 and len(many[1]) == 12 and sum(many[1]) == 100
+    assert mdl.forest_shares(10_000_000, 100, 12) == (20, [100])
+    assert mdl.forest_shares(100, 5, 12) == (1, [5])
+
+
+def test_forest_shares_predict_as_one(spark):
+    train, test = _vectors(spark, _panel(600, 21)), _vectors(spark, _panel(50, 22))
+    model = mdl.fit_rf_regressor(train, max_depth=4, num_trees=17)
+    assert sorted(model.trees) == [8, 9]
+    trees = [tree for share in model.shares for tree in share.trees]
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in trees}) == 17
+    features = [r[0] for r in test.select(mdl.VECTOR).collect()]
+    want = [np.mean([tree.predict(x) for tree in trees]) for x in features]
+    got = [r.prediction for r in model.transform(test).collect()]
+    assert np.allclose(got, want, rtol=1e-9)
+    assert abs(model.featureImportances.toArray().sum() - 1.0) < 1e-9
