@@ -35,10 +35,11 @@ def with_train_stats(split_rows: DataFrame, features=FEATURES) -> DataFrame:
     for f in features:
         x = F.when(train, F.col(f))
         cols[f"_mean_{f}"] = F.avg(x).over(whole)
-        sd = F.stddev_pop(x).over(whole)
-        cols[f"_std_{f}"] = sd
-        cols[f"_scale_{f}"] = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
-    return split_rows.withColumns(cols)
+        cols[f"_std_{f}"] = F.stddev_pop(x).over(whole)
+    # From the column, as a window aggregate is computed again for each mention.
+    scales = {f"_scale_{f}": F.when(F.col(f"_std_{f}") == 0, F.lit(1.0)).otherwise(F.col(f"_std_{f}"))
+              for f in features}
+    return split_rows.withColumns(cols).withColumns(scales)
 
 
 def scaler_stats(split_rows: DataFrame, features=FEATURES) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from panelcast.operators import models as mdl
+from panelcast.operators import split as sp
 from panelcast.operators import text_model as tm
 
 FEATS = ["x1", "x2", "x3"]
@@ -221,3 +222,12 @@ def test_forest_shares_predict_as_one(spark):
     got = [r.prediction for r in model.transform(test).collect()]
     assert np.allclose(got, want, rtol=1e-9)
     assert abs(model.featureImportances.toArray().sum() - 1.0) < 1e-9
+
+
+def test_scaler_computes_each_deviation_once(spark):
+    rows = spark.createDataFrame([("AAA", "train", 1.0), ("AAA", "train", 3.0), ("AAA", "test", 9.0)],
+                                 "symbol string, split string, x1 double")
+    found = sp.with_train_stats(rows, ["x1"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("stddev_pop(") == 1
+    assert {(r._mean_x1, r._std_x1, r._scale_x1) for r in found.collect()} == {(2.0, 1.0, 1.0)}
