@@ -135,9 +135,13 @@ def forest_shares(rows: int, trees: int, cores: int) -> tuple[int, list[int]]:
 
     Every partition sends the statistics of every node of a share, so the traffic of a forest
     grows with the partitions of a share, not with the shares. Only the rows add partitions.
+    All shares together have no more partitions than cores while one share does not, as every
+    pass over the rows would wait for the few that are left over.
     """
     partitions = max(1, math.ceil(rows / FOREST_ROWS))
-    shares = max(1, min(math.ceil(cores / partitions), trees // FEWEST_TREES))
+    shares = max(1, min(cores // partitions, trees // FEWEST_TREES))
+    if partitions > 1:
+        partitions = max(partitions, cores // shares)
     return partitions, [trees // shares + (i < trees % shares) for i in range(shares)]
 
 

@@ -211,6 +211,14 @@ def test_forest_moves_no_more_as_cores_are_added():
     assert mdl.forest_shares(100, 5, 12) == (1, [5])
 
 
+def test_forest_partitions_fill_the_cores_once():
+    for rows in (600_000, 1_100_000, 2_200_000, 3_300_000):
+        for cores in (8, 12):
+            partitions, trees = mdl.forest_shares(rows, 100, cores)
+            assert partitions >= rows / mdl.FOREST_ROWS and sum(trees) == 100
+            assert cores - len(trees) < partitions * len(trees) <= cores
+
+
 def test_forest_shares_predict_as_one(spark):
     train, test = _vectors(spark, _panel(600, 21)), _vectors(spark, _panel(50, 22))
     model = mdl.fit_rf_regressor(train, max_depth=4, num_trees=17)
