@@ -1,8 +1,10 @@
 """Train/test split per symbol, per-symbol standardisation and balanced class weights.
 
-Everything is a window over the symbol partition the feature table already has: the
-split numbers rows, the scaler's statistics are whole-partition window aggregates over
-the training rows, so standardised rows never need a join back to a statistics table.
+On rows that were just computed, everything is a window over the symbol partition the feature
+table already has: the split numbers rows, the scaler's statistics are whole-partition window
+aggregates over the training rows. A stored feature table no longer has that partition, and a
+window would send all its columns over the network. There the statistics are one row per symbol
+that is joined back (``scaled_stored``, ``stored_with_class_weight``).
 """
 
 from __future__ import annotations
@@ -37,27 +39,33 @@ def with_train_stats(split_rows: DataFrame, features=FEATURES) -> DataFrame:
         cols[f"_mean_{f}"] = F.avg(x).over(whole)
         cols[f"_std_{f}"] = F.stddev_pop(x).over(whole)
     # From the column, as a window aggregate is computed again for each mention.
-    scales = {f"_scale_{f}": F.when(F.col(f"_std_{f}") == 0, F.lit(1.0)).otherwise(F.col(f"_std_{f}"))
-              for f in features}
+    scales = {f"_scale_{f}": _scale(f"_std_{f}") for f in features}
     return split_rows.withColumns(cols).withColumns(scales)
 
 
+def _scale(std: str) -> F.Column:
+    return F.when(F.col(std) == 0, F.lit(1.0)).otherwise(F.col(std))
+
+
 def scaler_stats(split_rows: DataFrame, features=FEATURES) -> DataFrame:
     """One row per (symbol, feature): training mean, population std and the scale used.
 
     The wide per-symbol aggregate is computed first and unpivoted afterwards, so the
     unpivot touches one row per symbol instead of one per feature row.
     """
-    train = split_rows.where(F.col("split") == "train")
+    wide = _wide_stats(split_rows, features)
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_mean_{f}").alias("mean"),
+                               F.col(f"_std_{f}").alias("std_pop")) for f in features])
+    long = wide.select("symbol", F.inline(pairs))
+    return long.withColumn("scale", _scale("std_pop"))
+
+
+def _wide_stats(split_rows: DataFrame, features) -> DataFrame:
+    """One row per symbol with _mean_<f> and _std_<f> of its training rows."""
     aggs = []
     for f in features:
-        aggs += [F.avg(f).alias(f"m__{f}"), F.stddev_pop(f).alias(f"s__{f}")]
-    wide = train.groupBy("symbol").agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"m__{f}").alias("mean"),
-                               F.col(f"s__{f}").alias("std_pop")) for f in features])
-    long = wide.select("symbol", F.inline(pairs))
-    return long.withColumn("scale", F.when(F.col("std_pop") == 0, F.lit(1.0))
-                           .otherwise(F.col("std_pop")))
+        aggs += [F.avg(f).alias(f"_mean_{f}"), F.stddev_pop(f).alias(f"_std_{f}")]
+    return split_rows.where(F.col("split") == "train").groupBy("symbol").agg(*aggs)
 
 
 def scaled_wide(split_rows: DataFrame, features=FEATURES, keep=("train", "test")) -> DataFrame:
@@ -68,6 +76,14 @@ def scaled_wide(split_rows: DataFrame, features=FEATURES, keep=("train", "test")
     return out.drop(*[c for f in features for c in (f"_mean_{f}", f"_std_{f}", f"_scale_{f}")])
 
 
+def scaled_stored(stored: DataFrame, features=FEATURES, keep=("train", "test")) -> DataFrame:
+    """As ``scaled_wide``, for split rows that are read from storage."""
+    rows = stored.where(F.col("split").isin(*keep))
+    d = rows.join(F.broadcast(_wide_stats(stored, features)), "symbol", "left")
+    scaled = {f: (F.col(f) - F.col(f"_mean_{f}")) / _scale(f"_std_{f}") for f in features}
+    return d.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in stored.columns])
+
+
 def scaled_features(split_rows: DataFrame, features=FEATURES) -> DataFrame:
     """Long form: one row per (symbol, timestamp, feature) with raw and scaled value."""
     d = with_train_stats(split_rows, features).where(F.col("split").isin("train", "test"))
@@ -98,3 +114,12 @@ def with_class_weight(split_rows: DataFrame, weight_col: str = "weight") -> Data
     n_c = F.count(F.when(train, F.lit(1))).over(sym_class)
     k = F.size(F.collect_set(F.when(train, F.col("target"))).over(sym))
     return split_rows.withColumn(weight_col, F.when(train, n / (k * n_c)))
+
+
+def stored_with_class_weight(stored: DataFrame, weight_col: str = "weight") -> DataFrame:
+    """As ``with_class_weight``, for split rows that are read from storage. Training rows without
+    a target have no weight."""
+    weights = class_weights(stored).select("symbol", F.col("class").alias("target"),
+                                           F.col("weight").alias("_weight"))
+    d = stored.join(F.broadcast(weights), ["symbol", "target"], "left")
+    return d.select(*stored.columns, F.when(F.col("split") == "train", F.col("_weight")).alias(weight_col))

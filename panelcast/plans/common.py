@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import norm_symbol
 from panelcast.operators.ingest import clean_bars, clean_news
-from panelcast.operators.panel import date_window
 from panelcast.sources import read_table
 
 
@@ -32,25 +31,32 @@ def bars(spark: SparkSession, folder: str, symbols: DataFrame | None = None) ->
 
 
 def bars_from(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
-    """Clean bars of the symbol of each (symbol, timestamp) row, from that time on."""
+    """Clean bars of the symbol of each (symbol, timestamp) row, from that time on.
+
+    The rows are at most one per symbol, so they go to every task and no bar before its start
+    crosses the network.
+    """
     raw = read_table(spark, folder, "daily_bars").withColumn("symbol", norm_symbol("symbol"))
     starts = rows.select("symbol", F.col("timestamp").alias("_from"))
-    return clean_bars(raw.join(starts, "symbol").where("timestamp >= _from"))
+    return clean_bars(raw.join(F.broadcast(starts), "symbol").where("timestamp >= _from"))
 
 
 def news(spark: SparkSession, folder: str, first: dt.date | None = None,
          last: dt.date | None = None) -> DataFrame:
     """Clean news (current version of each item with a usable headline).
 
-    Between two days only items with any version published then are cleaned. All versions of
-    these are read, because a later fetch may have moved an item to another day.
+    Between two days, versions published on other days still count, because a later fetch may
+    have moved an item to another day. Only their id and fetch time are kept for that, so their
+    texts do not cross the network.
     """
     raw = read_table(spark, folder, "news_items")
     if last is None:
         return clean_news(raw)
-    ids = date_window(raw, first, last, "published_at").select(F.col("news_id").alias("_id")).distinct()
-    found = raw.join(ids, F.col("news_id").eqNullSafe(F.col("_id")), "left_semi")
-    return clean_news(found).where(F.col("news_date").between(F.lit(first), F.lit(last)))
+    days = F.lit(first), F.lit(last)
+    inside = F.to_date("published_at").between(*days)
+    dated = raw.select(*[F.col(c) if c in ("news_id", "fetched_at") else F.when(inside, F.col(c)).alias(c)
+                         for c in raw.columns])
+    return clean_news(dated).where(F.col("news_date").between(*days))
 
 
 def with_ctes(*parts: str, recursive: bool = False) -> str:

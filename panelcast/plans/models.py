@@ -166,7 +166,7 @@ def return_regression(spark, folder, as_of: dt.date = JOB_AS_OF, days: int = DAY
     reports = reports or scratch_path(spark, "return-regression")
     split, last, cut = _job_tables(spark, folder, feat.features_regression, watch_list, as_of,
                                    days, reports)
-    train, test = mdl.model_rows(sp.scaled_wide(split))
+    train, test = mdl.model_rows(sp.scaled_stored(split))
     model = mdl.fit_rf_regressor(train)
     pred = mdl.predict_values(model, test).withColumnRenamed("prediction", "predicted")
     adjusted = ev.magnitude_adjust(pred, threshold).select("symbol", "adjusted")
@@ -196,7 +196,7 @@ def direction_classification(spark, folder, as_of: dt.date = JOB_AS_OF, days: in
     reports = reports or scratch_path(spark, "direction-classification")
     split, last, cut = _job_tables(spark, folder, feat.features_classification, watch_list, as_of,
                                    days, reports)
-    train, test = mdl.model_rows(sp.scaled_wide(sp.with_class_weight(split)))
+    train, test = mdl.model_rows(sp.scaled_stored(sp.stored_with_class_weight(split)))
     model = mdl.fit_rf_classifier(train)
     pred = mdl.predict_classes(model, test, threshold)
     asked = last.join(test.select("symbol", F.col("timestamp").alias("_test")), "symbol", "left")
@@ -314,6 +314,22 @@ def _statuses(spark: SparkSession, members: DataFrame, predictions: DataFrame,
     return members.join(reasons.unionByName(done), "symbol")
 
 
+def last_closes(spark: SparkSession, folder: str, stocks: DataFrame, as_of: dt.date,
+                recent: int = 30) -> DataFrame:
+    """Each stock's last clean close dated up to ``as_of``; stocks without one are left out.
+
+    Most stocks traded in the ``recent`` days before. Only the others' older bars are cleaned.
+    """
+    def closes(symbols, first, last):
+        return pan.date_window(bars(spark, folder, symbols), first, last).groupBy("symbol").agg(
+            F.max_by("close", "timestamp").alias("close"))
+
+    start = as_of - dt.timedelta(days=recent)
+    found = mdl.materialize(closes(stocks, start, as_of))
+    others = mdl.materialize(stocks.join(found, "symbol", "left_anti"))
+    return found.unionByName(closes(F.broadcast(others), None, start - dt.timedelta(days=1)))
+
+
 def stock_outlook(spark, folder, as_of: dt.date = JOB_AS_OF, reports: str | None = None,
                   make_predict_fn=None):
     """The whole run of a date: each listed stock's predicted return, predicted direction and
@@ -331,8 +347,7 @@ def stock_outlook(spark, folder, as_of: dt.date = JOB_AS_OF, reports: str | None
 
     stocks = (uni.watch_list_members(universe).select("symbol").distinct()
               .join(uni.stock_symbols(universe), "symbol", "left_semi"))
-    closes = pan.date_window(bars(spark, folder, stocks), None, as_of).groupBy("symbol").agg(
-        F.max_by("close", "timestamp").alias("close"))
+    closes = last_closes(spark, folder, stocks, as_of)
     return_status = _statuses(spark, _list_members(universe, "regression"), returns,
                               f"{reports}/return").withColumnRenamed("status", "return_status")
     direction_status = _statuses(spark, _list_members(universe, "classification"), directions,

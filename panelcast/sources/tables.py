@@ -26,19 +26,26 @@ def read_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
+                      gather: bool = True) -> None:
     """Write ``df`` to a new folder, partitioned by a column, as Parquet or CSV with a header.
 
-    Rows are brought together by the column first, so that a partition has few files.
+    Rows are brought together by the column first, so that a partition has few files. Without
+    ``gather`` they are written from where they are.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
-    writer = df.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).format(fmt)
+    rows = df.hint("rebalance", F.col(partition_col)) if gather else df
+    writer = rows.write.partitionBy(partition_col).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)
 
 
 def write_features(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a feature table partitioned by symbol, so one symbol's rows read alone."""
-    write_partitioned(df, path, "symbol", fmt=fmt)
+    """Write a feature table partitioned by symbol, so one symbol's rows read alone.
+
+    Features are computed with the rows of a symbol in one place. They are written from there:
+    Spark leaves out a repartition by the column that already deals out the rows.
+    """
+    write_partitioned(df.repartition("symbol"), path, "symbol", fmt=fmt, gather=False)
